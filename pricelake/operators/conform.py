@@ -110,7 +110,7 @@ def newest_dump(bronze: DataFrame) -> DataFrame:
     newest = bronze.agg(F.max(values.file_date()).alias("_newest")).select(
         F.year("_newest").alias("year"), F.month("_newest").alias("month"), F.dayofmonth("_newest").alias("day")
     )
-    return bronze.join(F.broadcast(newest), ["year", "month", "day"], "left_semi")
+    return bronze.join(F.broadcast(newest), ["year", "month", "day"], "left_semi").select(*bronze.columns)
 
 
 def legacy_quote_columns() -> list[Column]:
