@@ -137,3 +137,10 @@ def latest_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_dump_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the newest legacy dump added, removed or repriced."""
     return quality.legacy_dump_revisions(load_legacy(spark, tables_dir))
+
+
+def impute_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category of products quoted only with the unknown category."""
+    from pricelake.operators.categories import impute_categories
+
+    return impute_categories(load_quotes(spark, tables_dir), load_products(spark, tables_dir))
