@@ -147,13 +147,29 @@ def write_snapshot(df: DataFrame, table_root: str, partition_by: Sequence[str] |
     return snapshot if write_unless_empty(df, write) else None
 
 
+def _committed_snapshots(spark: SparkSession, table_root: str) -> list[str]:
+    """Ids of the snapshots whose write job committed (they hold a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{SNAPSHOT_COLUMN}="
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(name[len(prefix):])
+    return ids
+
+
 def latest_snapshot_path(spark: SparkSession, table_root: str) -> str:
-    """Folder of the newest snapshot of a published table."""
+    """Folder of the newest committed snapshot of a published table."""
     root = table_root.rstrip("/")
-    newest = spark.read.parquet(root).agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if newest is None:
+    ids = _committed_snapshots(spark, root)
+    if not ids:
         raise FileNotFoundError(f"no published snapshot under {root}")
-    return f"{root}/{SNAPSHOT_COLUMN}={newest}"
+    return f"{root}/{SNAPSHOT_COLUMN}={max(ids)}"
 
 
 def read_published(spark: SparkSession, table_root: str) -> DataFrame:
