@@ -248,6 +248,19 @@ def approx_distinct_products_by_chain_day(quotes: DataFrame, lg_config_k: int =
     )
 
 
+def weekly_distinct_products_by_chain(quotes: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct products per chain and week (weeks start on Monday).
+
+    The daily sketches are unioned per week, so a dashboard can roll days up to
+    weeks, or weeks to months, without going back to the quotes.
+    """
+    daily = distinct_product_sketches(quotes, lg_config_k)
+    weekly = daily.groupBy("nm_rede", F.date_trunc("week", "dt_referencia").cast("date").alias("week")).agg(
+        F.hll_union_agg("products_sketch").alias("products_sketch")
+    )
+    return weekly.select("nm_rede", "week", F.hll_sketch_estimate("products_sketch").cast("double").alias("n_products_est"))
+
+
 def approx_price_quantiles_by_product(quotes: DataFrame, as_of: dt.date, days: int = 360, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile retail price per product over the trailing window."""
     since = as_of - dt.timedelta(days=days)

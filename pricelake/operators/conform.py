@@ -43,36 +43,62 @@ def filter_dates(df: DataFrame, dates: Iterable[dt.date] | DataFrame | None, col
     return df.where(F.col(column).isin(list(dates)))
 
 
-def daily_quote_columns(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
-    """All silver columns of a daily-feed row, before repeated lines are collapsed."""
+def daily_quote_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """All silver columns of each daily-feed row, before repeated lines are collapsed.
+
+    The projection is staged: each cleaned text is computed once and then split
+    and parsed. Spark keeps the stages apart rather than repeat the repair inside
+    every derived column, since conditional expressions are not shared otherwise.
+    """
     fix = before_fix(settings)
-    address = text.fold_accents(
-        text.strip_city(F.upper(text.repair_encoding("endereco_completo", fix)), settings.city_suffix)
-    )
-    address_parts = text.address_parts(address)
-    line = text.street_line(address_parts)
-    description = text.normalize_text("descricao", fix)
-    description_parts = text.description_parts(description)
-    return [
+    texts = bronze.select(
         values.parse_iso_date("data_pesquisa").alias("dt_referencia"),
-        F.lit(ORIGIN_DAILY).alias("nm_origem"),
         values.parse_integer("id_empresa", "int").alias("cd_empresa"),
         text.normalize_text("rede", fix).alias("nm_rede"),
-        text.district(address_parts).alias("nm_bairro"),
-        text.street_name(line).alias("nm_endereco_logradouro"),
-        text.house_number(line).alias("nm_endereco_numero"),
+        text.fold_accents(
+            text.strip_city(F.upper(text.repair_encoding("endereco_completo", fix)), settings.city_suffix)
+        ).alias("_address"),
         values.id_or_zero("codigo_categoria", "int").alias("cd_categoria"),
         values.parse_integer("id_produto", "bigint").alias("cd_produto"),
-        text.product_name(description_parts).alias("nm_produto"),
-        text.product_brand(description_parts).alias("nm_marca"),
-        text.product_pack(description_parts).alias("nm_tipo"),
-        description.alias("nm_descricao_original"),
+        text.normalize_text("descricao", fix).alias("nm_descricao_original"),
         values.parse_decimal("preco_regular", 11, 2).alias("vl_preco_regular"),
         values.parse_decimal("preco_atacado", 10, 2).alias("vl_preco_atacado"),
         values.parse_decimal("preco_atacado_qtd", 10, 0).alias("vl_preco_atacado_quantidade"),
         values.parse_decimal("preco_promocao", 10, 2).alias("vl_preco_promocao"),
         values.parse_decimal("preco_fidelidade", 10, 2).alias("vl_preco_fidelidade"),
-    ]
+    )
+    pieces = texts.select(
+        "*",
+        text.address_parts("_address").alias("_address_parts"),
+        text.description_parts("nm_descricao_original").alias("_description_parts"),
+    )
+    lines = pieces.select(
+        "*",
+        text.street_line(F.col("_address_parts")).alias("_line"),
+        text.district(F.col("_address_parts")).alias("nm_bairro"),
+        text.product_name(F.col("_description_parts")).alias("nm_produto"),
+        text.product_brand(F.col("_description_parts")).alias("nm_marca"),
+        text.product_pack(F.col("_description_parts")).alias("nm_tipo"),
+    )
+    return lines.select(
+        "*",
+        F.lit(ORIGIN_DAILY).alias("nm_origem"),
+        text.street_name("_line").alias("nm_endereco_logradouro"),
+        text.house_number("_line").alias("nm_endereco_numero"),
+    ).select(*schemas.QUOTE_COLUMNS)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row parsing at least one task per core.
+
+    Large inputs already arrive in far more splits than there are cores and pass
+    through untouched; a small file read in one or two splits is spread with a
+    round-robin shuffle so the text parsing does not run on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def drop_bad_daily_dates(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -97,7 +123,7 @@ def conform_daily(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Daily feed rows to silver quotes for the requested survey dates (all by default)."""
-    rows = drop_bad_daily_dates(bronze, settings).select(*daily_quote_columns(settings))
+    rows = daily_quote_rows(spread_over_cores(drop_bad_daily_dates(bronze, settings)), settings)
     return collapse_min_prices(filter_dates(rows, dates)).select(*schemas.QUOTE_COLUMNS)
 
 

@@ -73,6 +73,11 @@ def approx_distinct_products_by_chain_day(spark: SparkSession, tables_dir: str)
     return analytics.approx_distinct_products_by_chain_day(load_quotes(spark, tables_dir))
 
 
+def weekly_distinct_products_by_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products per chain and week, merged from daily sketches."""
+    return analytics.weekly_distinct_products_by_chain(load_quotes(spark, tables_dir))
+
+
 def approx_price_quantiles_by_product(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
     """Estimated 10th, 50th and 90th percentile price per product over the trailing year."""
     return analytics.approx_price_quantiles_by_product(load_quotes(spark, tables_dir), as_of)

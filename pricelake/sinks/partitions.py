@@ -32,20 +32,24 @@ def _dynamic_overwrite(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
-def write_unless_empty(df: DataFrame, write) -> bool:
+def write_unless_empty(df: DataFrame, write, persist: bool = True) -> bool:
     """Run ``write(df)`` only when ``df`` has a row; returns whether it wrote.
 
-    The frame is persisted so the emptiness check and the write share one
-    evaluation; a lost executor recomputes its blocks from lineage.
+    With ``persist`` the frame is cached so the emptiness check and the write
+    share one evaluation, which suits aggregated frames; a lost executor
+    recomputes its blocks from lineage. A plain scan is better probed without
+    caching: the check then reads a single split.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if df.isEmpty():
             return False
         write(df)
         return True
     finally:
-        df.unpersist()
+        if persist:
+            df.unpersist()
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -62,9 +66,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return read_if_exists(spark, path) is not None
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> bool:
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], persist: bool = True) -> bool:
     """Create the table on first write, or replace just the partitions present in ``df``."""
-    return write_unless_empty(df, lambda rows: _dynamic_overwrite(rows, path, by))
+    return write_unless_empty(df, lambda rows: _dynamic_overwrite(rows, path, by), persist)
 
 
 def _empty_partition(spark: SparkSession, path: str, column: str, value: dt.date, data_schema) -> None:

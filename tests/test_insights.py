@@ -76,3 +76,15 @@ def test_sample_is_a_bernoulli_subset_per_chain(spark, medium):
     for chain, n in totals.items():
         expected = 0.01 * n
         assert abs(sampled.get(chain, 0) - expected) <= 4 * math.sqrt(0.01 * 0.99 * n) + 2
+
+
+def test_weekly_distinct_products_from_merged_sketches(spark, medium):
+    est = {(r[0], r[1]): r[2] for r in insights.weekly_distinct_products_by_chain(spark, medium).collect()}
+    _, exact = duckdb_rows(
+        "SELECT nm_rede, CAST(date_trunc('week', dt_referencia) AS DATE), count(DISTINCT cd_produto) "
+        "FROM quote_history WHERE nm_rede IS NOT NULL GROUP BY ALL",
+        medium,
+    )
+    assert len(est) == len(exact)
+    for chain, week, n in exact:
+        assert abs(est[(chain, week)] - n) <= 0.05 * n
