@@ -69,3 +69,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, reusing the configured folder when set."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run created with ``new_work_dir``.
+
+    Only paths under the shared root with the library's own prefix are accepted,
+    so a caller's table can never be removed by mistake.
+    """
+    prefix = f"{shared_root(spark)}/pricelake-"
+    if not path.startswith(prefix):
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.session import new_work_dir, remove_own_folder
+
 
 def _dynamic_overwrite(df: DataFrame, path: str, by: Sequence[str]) -> None:
     # Rebalancing on the partition columns gives each partition few, well-sized files;
@@ -84,22 +86,27 @@ def replace_dates(
 ) -> bool:
     """Make every requested date of the table hold exactly the rows of ``df`` for it.
 
-    Dates with new rows are swapped in one dynamic overwrite. Afterwards, requested
-    dates that the table still holds but ``df`` does not are emptied. New rows are
-    therefore written before stale dates disappear. Without any new row the table
-    is left untouched and ``False`` is returned.
+    The new rows are first written once to a staging table in the shared folder:
+    that cuts their lineage, so a lost executor never recomputes the conform, and
+    a one-column scan of it tells which dates have rows. Dates with new rows
+    are then swapped in with one dynamic overwrite; afterwards, requested dates
+    that the table still holds but ``df`` does not are emptied, so new rows are
+    written before stale dates disappear. Without any new row the table is left
+    untouched and ``False`` is returned.
     """
     spark = df.sparkSession
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    staging = new_work_dir(spark, "staged-dates")
     try:
-        if df.isEmpty():
+        df.write.parquet(staging)
+        staged = read_if_exists(spark, staging)
+        if staged is None or staged.isEmpty():
             return False
         requested = dates if isinstance(dates, DataFrame) else date_frame(spark, dates)
-        fresh = df.select(F.col(column).alias("d")).distinct()
+        fresh = staged.select(F.col(column).alias("d")).distinct()
         # Requested dates without new rows; bounded by the calendar, not by data volume.
         without_rows = [row["d"] for row in requested.join(fresh, "d", "left_anti").collect()]
         had_table = table_exists(spark, path)
-        _dynamic_overwrite(df, path, [column])
+        _dynamic_overwrite(staged, path, [column])
         if had_table and without_rows:
             stored = spark.read.parquet(path).where(F.col(column).isin(without_rows)).select(column).distinct()
             data_schema = df.drop(column).schema
@@ -107,7 +114,7 @@ def replace_dates(
                 _empty_partition(spark, path, column, row[column], data_schema)
         return True
     finally:
-        df.unpersist()
+        remove_own_folder(spark, staging)
 
 
 def date_frame(spark: SparkSession, dates: Iterable[dt.date]) -> DataFrame:

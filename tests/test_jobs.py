@@ -22,3 +22,18 @@ def test_job_matches_sql(spark, medium, odd, name):
 
 def test_day_by_day_backfill_matches_one_shot(spark, small):
     assert_same_rows(refresh.run_backfill_day_by_day(spark, small), reference_sql("backfill_day_by_day"), small)
+
+
+def test_refresh_twice_gives_the_same_table_and_leaves_other_dates(spark, small):
+    import datetime as dt
+
+    from pricelake.session import new_work_dir
+
+    silver = new_work_dir(spark, "silver-test")
+    july = refresh.run_refresh_quotes(spark, small, silver_path=silver)
+    first = july.collect()
+    again = refresh.run_refresh_quotes(spark, small, silver_path=silver).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
+    august = refresh.run_refresh_quotes(spark, small, dt.date(2023, 8, 1), dt.date(2023, 8, 3), silver_path=silver)
+    in_july = august.where("dt_referencia <= DATE'2023-07-31'").collect()
+    assert sorted(map(tuple, in_july), key=repr) == sorted(map(tuple, first), key=repr)
