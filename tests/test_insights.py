@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.plans import insights, reference_sql
+from pricelake.plans import insights, expected_sql
 from pricelake.plans.gold import load_quotes
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -35,7 +35,7 @@ EXACT = [
 def test_insight_matches_sql(spark, medium, odd, name):
     job = getattr(insights, name)
     for folder in (medium, odd):
-        assert_same_rows(job(spark, folder), reference_sql(name), folder)
+        assert_same_rows(job(spark, folder), expected_sql(name), folder)
 
 
 def test_distinct_products_estimate_is_within_five_percent(spark, medium):

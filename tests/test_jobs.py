@@ -1,6 +1,6 @@
 import pytest
 
-from pricelake.plans import enrich, publish, reference_sql, refresh
+from pricelake.plans import enrich, publish, expected_sql, refresh
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -17,11 +17,11 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, medium, odd, name):
     for folder in (medium, odd):
-        assert_same_rows(JOBS[name](spark, folder), reference_sql(name), folder)
+        assert_same_rows(JOBS[name](spark, folder), expected_sql(name), folder)
 
 
 def test_day_by_day_backfill_matches_one_shot(spark, small):
-    assert_same_rows(refresh.run_backfill_day_by_day(spark, small), reference_sql("backfill_day_by_day"), small)
+    assert_same_rows(refresh.run_backfill_day_by_day(spark, small), expected_sql("backfill_day_by_day"), small)
 
 
 def test_refresh_twice_gives_the_same_table_and_leaves_other_dates(spark, small):
