@@ -238,13 +238,29 @@ def test_ties_and_null_chains(spark):
     assert recent == {"R", None}
 
 
-def test_current_prices_do_not_depend_on_row_order(spark, medium):
-    from pricelake.plans.gold import load_quotes
+def test_published_tables_do_not_depend_on_row_order(spark, medium):
+    from pricelake.plans.gold import load_images, load_quotes
 
-    history = load_quotes(spark, medium)
+    history, images = load_quotes(spark, medium), load_images(spark, medium)
     shuffled = history.repartition(13).orderBy(F.rand(3))
-    assert marts.current_prices(history).exceptAll(marts.current_prices(shuffled)).count() == 0
-    assert marts.product_dimension(history, history.limit(0).select("cd_produto", *[F.lit(None).cast("string").alias(c) for c in ("nm_url_thumbnail", "nm_source_name", "nm_source_link")])).count() > 0
+    for build in (marts.current_prices, marts.store_dimension, lambda q: marts.product_dimension(q, images)):
+        assert build(history).exceptAll(build(shuffled)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "build, keys",
+    [
+        (lambda q, i: marts.current_prices(q), ["nm_rede", "nm_bairro", "cd_produto"]),
+        (lambda q, i: marts.recent_prices(q, dt.date(2025, 12, 27)), ["cd_produto", "nm_rede", "nm_bairro"]),
+        (lambda q, i: marts.product_dimension(q, i), ["cd_produto"]),
+        (lambda q, i: marts.store_dimension(q), ["nm_rede", "nm_bairro", "nm_endereco_logradouro", "nm_endereco_numero"]),
+    ],
+)
+def test_published_keys_are_unique(spark, odd, build, keys):
+    from pricelake.plans.gold import load_images, load_quotes
+
+    table = build(load_quotes(spark, odd), load_images(spark, odd))
+    assert table.count() == table.select(*keys).distinct().count() > 0
 
 
 def test_replacing_dates_empties_dates_without_rows_and_skips_empty_input(spark):
