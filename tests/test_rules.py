@@ -327,3 +327,10 @@ def test_default_run_date_is_yesterday_in_the_survey_time_zone():
     # 02:30 UTC on Dec 27 is still Dec 26 in São Paulo, so yesterday there is Dec 25.
     assert default_run_date(now=dt.datetime(2025, 12, 27, 2, 30, tzinfo=dt.timezone.utc)) == dt.date(2025, 12, 25)
     assert default_run_date(now=dt.datetime(2025, 12, 27, 12, 0, tzinfo=dt.timezone.utc)) == dt.date(2025, 12, 26)
+
+
+def test_command_line_lists_every_folder_job():
+    from pricelake.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"current_prices", "conform_daily", "publish_star", "backfill_quotes", "enrich_images"} <= set(jobs)
