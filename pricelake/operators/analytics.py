@@ -240,6 +240,32 @@ def distinct_product_sketches(quotes: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
+def monthly_chain_price_index(quotes: DataFrame) -> DataFrame:
+    """Each chain's monthly price level against the cross-chain median, product by product.
+
+    A chain's price for a product in a month is its lowest positive retail price
+    that month. Products priced by at least two chains in the month are compared
+    with the lower median of those chain prices; a chain's index is the mean ratio.
+    """
+    rows = _retail_rows(
+        quotes.where(F.col("nm_rede").isNotNull() & F.col("cd_produto").isNotNull()),
+        "nm_rede",
+        "cd_produto",
+        F.trunc("dt_referencia", "month").alias("month"),
+    ).where(F.col("vl_preco_varejo") > 0)
+    chain_prices = rows.groupBy("month", "nm_rede", "cd_produto").agg(F.min("vl_preco_varejo").alias("price"))
+    medians = (
+        chain_prices.groupBy("month", "cd_produto")
+        .agg(F.count(F.lit(1)).alias("n_chains"), lower_median("price").alias("median"))
+        .where(F.col("n_chains") >= 2)
+    )
+    compared = chain_prices.join(medians.select("month", "cd_produto", "median"), ["month", "cd_produto"])
+    return compared.groupBy("month", "nm_rede").agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.avg(F.col("price").cast("double") / F.col("median")).alias("price_index"),
+    )
+
+
 def approx_distinct_products_by_chain_day(quotes: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct products per chain and survey date, from the per-day sketches."""
     sketches = distinct_product_sketches(quotes, lg_config_k)

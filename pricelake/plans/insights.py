@@ -68,6 +68,11 @@ def chain_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.chain_price_index(_current(spark, tables_dir))
 
 
+def monthly_chain_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chain's monthly price level against the cross-chain median."""
+    return analytics.monthly_chain_price_index(load_quotes(spark, tables_dir))
+
+
 def approx_distinct_products_by_chain_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct products per chain and date."""
     return analytics.approx_distinct_products_by_chain_day(load_quotes(spark, tables_dir))

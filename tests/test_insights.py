@@ -28,6 +28,7 @@ EXACT = [
     "redelivered_daily_quotes",
     "latest_product_catalog",
     "legacy_dump_revisions",
+    "monthly_chain_price_index",
 ]
 
 
