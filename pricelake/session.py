@@ -22,6 +22,25 @@ SESSION_SETTINGS = {
 }
 
 
+def cluster_settings(total_cores: int, advisory_partition_mb: int = 256) -> dict:
+    """Shuffle and scan sizing for a large cluster, to pass to ``build_session``.
+
+    Shuffles start wide (a few partitions per core, at least 2,000) and adaptive
+    execution coalesces them to about ``advisory_partition_mb`` each, so a 100 TB
+    aggregation neither spills from oversized partitions nor schedules millions of
+    tiny tasks; skewed partitions above five times the median are split.
+    """
+    initial = max(2000, total_cores * 3)
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.files.maxPartitionBytes": f"{advisory_partition_mb}m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(app_name: str = "pricelake", master: str | None = None, **conf) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)

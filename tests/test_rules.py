@@ -334,3 +334,10 @@ def test_command_line_lists_every_folder_job():
 
     jobs = available_jobs()
     assert {"current_prices", "conform_daily", "publish_star", "backfill_quotes", "enrich_images"} <= set(jobs)
+
+
+def test_cluster_settings_scale_with_cores():
+    from pricelake.session import cluster_settings
+
+    assert cluster_settings(8)["spark.sql.shuffle.partitions"] == "2000"
+    assert cluster_settings(4000)["spark.sql.shuffle.partitions"] == "12000"
