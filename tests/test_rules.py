@@ -341,3 +341,17 @@ def test_cluster_settings_scale_with_cores():
 
     assert cluster_settings(8)["spark.sql.shuffle.partitions"] == "2000"
     assert cluster_settings(4000)["spark.sql.shuffle.partitions"] == "12000"
+
+
+def test_readers_only_see_committed_snapshots(spark):
+    import os
+
+    from pricelake.sinks.partitions import read_published, write_snapshot
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current_prices"
+    first = spark.createDataFrame([(1, dt.date(2025, 1, 1))], "cd_produto bigint, dt date")
+    assert write_snapshot(first, root, ["dt"], snapshot="20250101T000000-a")
+    assert write_snapshot(first.limit(0), root, ["dt"]) is None
+    # A later folder without a commit marker, as a stopped publication would leave it.
+    os.makedirs(f"{root}/snapshot=20991231T000000-b/dt=2025-01-02")
+    assert [tuple(r) for r in read_published(spark, root).select("cd_produto").collect()] == [(1,)]
