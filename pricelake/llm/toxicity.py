@@ -245,7 +245,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel(final.words, final.parts, network)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, most_toxic: int = 800, most_clean: int = 1600) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, most_toxic: int = 500, most_clean: int = 1000) -> DataFrame:
     """``text`` and ``toxic`` of the training rows, a bounded number of each label.
 
     Rows are chosen by the hash of their ``doc_id``. Those with a null label or id, and
@@ -262,7 +262,7 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
 
 
-def train_on(documents: DataFrame, labels: DataFrame, most_toxic: int = 800, most_clean: int = 1600) -> ToxicityModel:
+def train_on(documents: DataFrame, labels: DataFrame, most_toxic: int = 500, most_clean: int = 1000) -> ToxicityModel:
     rows = sorted(labelled_sample(documents, labels, most_toxic, most_clean).collect(), key=lambda row: (row["labelled_id"], row["text"]))
     return train([row["text"] for row in rows], [row["toxic"] for row in rows])
 
