@@ -23,6 +23,7 @@ FOLDS = 4
 SEQUENCE_LENGTHS = (4, 5)
 MARKS = ".,;:!?\"'()[]{}<>*#$%&-_"
 SURE = 3.5
+ORDINARY_TEXTS = 8
 REMEMBERED_WORDS = 1_000_000
 Evidence = dict[str, float]
 
@@ -52,6 +53,11 @@ def evidence(counts: dict[int, Counter], without: dict[int, Counter], n_toxic: i
     return found
 
 
+def ordinary(counts: dict[int, Counter], without: dict[int, Counter], known: Evidence) -> Evidence:
+    """Words that enough clean texts use to speak for themselves: they have no evidence."""
+    return {word: 0.0 for word, n in counts[0].items() if n - without[0][word] >= ORDINARY_TEXTS and word not in known}
+
+
 class WordInputs(dict):
     """Row number of each word's input vector; new words are added as they are met."""
 
@@ -64,13 +70,15 @@ class WordInputs(dict):
     def __missing__(self, piece: str) -> int:
         word = piece.strip(MARKS)
         parts = self.parts
-        known = [parts[s] for s in sequences(word) if s in parts]
+        own = self.words.get(word)
+        # Sequences speak for rare words only; an ordinary word has no evidence at all.
+        known = [parts[s] for s in sequences(word) if s in parts] if own != 0 else []
         row = 1
-        if known or word in self.words:
+        if known or own:
             if self.used == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
             # The word itself, its strongest and weakest sequence, and their mean over its length.
-            self.table[self.used] = self.words.get(word, 0.0), max(known, default=0.0), min(known, default=0.0), sum(known) / max(1, len(word))
+            self.table[self.used] = own or 0.0, max(known, default=0.0), min(known, default=0.0), sum(known) / max(1, len(word))
             row, self.used = self.used, self.used + 1
         self[piece] = row
         return row
@@ -139,9 +147,9 @@ class WindowNetwork:
         return grads
 
     def fit(self, x: np.ndarray, real: np.ndarray, toxic: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam on the logistic loss; both labels weigh the same in total."""
+        """Adam on the logistic loss; the rarer label weighs more, by the root of its rarity."""
         draw = np.random.default_rng(3)
-        weigh = np.where(toxic == 1, 0.5 / max(1e-9, toxic.mean()), 0.5 / max(1e-9, 1 - toxic.mean())).astype(np.float32)
+        weigh = np.where(toxic == 1, ((1 - toxic.mean()) / toxic.mean()) ** 0.5, 1.0).astype(np.float32)
         first, second, step = {k: 0.0 for k in self.weights}, {k: 0.0 for k in self.weights}, 0
         for _ in range(max(epochs, 400 * batch // len(x))):
             for some in np.array_split(draw.permutation(len(x)), -(-len(x) // batch)):
@@ -218,7 +226,9 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     def inputs_without(fold: int | None) -> WordInputs:
         n = [sum(y == label and f != fold for f, y in zip(fold_of, toxic)) for label in (1, 0)]
         none = {0: Counter(), 1: Counter()}
-        return WordInputs(*(evidence(counts[FOLDS], none if fold is None else counts[fold], *n) for counts in (words, parts)))
+        known = evidence(words[FOLDS], none if fold is None else words[fold], *n)
+        known |= ordinary(words[FOLDS], none if fold is None else words[fold], known)
+        return WordInputs(known, evidence(parts[FOLDS], none if fold is None else parts[fold], *n))
 
     x, real, labels = [], [], []
     draw = np.random.default_rng(1)
