@@ -21,8 +21,6 @@ from pricelake.functions.text import fold_accents
 from pricelake.functions.values import parse_integer
 from pricelake.operators.quality import latest_product_catalog
 
-MIN_WORD_LENGTH = 3
-
 
 def product_labels(quotes: DataFrame) -> DataFrame:
     """Each product's most frequent known category (ties: the smaller code)."""
@@ -47,7 +45,7 @@ def product_names(quotes: DataFrame) -> DataFrame:
 
 
 def _words(names: DataFrame) -> DataFrame:
-    return names.select("cd_produto", F.explode("words").alias("word")).where(F.length("word") >= MIN_WORD_LENGTH)
+    return names.select("cd_produto", F.explode("words").alias("word")).where(F.col("word") != "")
 
 
 def vote_categories(targets: DataFrame, names: DataFrame, labels: DataFrame) -> DataFrame:

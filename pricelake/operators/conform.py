@@ -88,19 +88,6 @@ def daily_quote_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     ).select(*schemas.QUOTE_COLUMNS)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row parsing at least one task per core.
-
-    Large inputs already arrive in far more splits than there are cores and pass
-    through untouched; a small file read in one or two splits is spread with a
-    round-robin shuffle so the text parsing does not run on a single core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def drop_bad_daily_dates(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows with a survey date, other than the known broken day."""
     return bronze.where(F.col("data_pesquisa").isNotNull() & (F.col("data_pesquisa") != F.lit(settings.daily_bad_date)))
@@ -123,7 +110,7 @@ def conform_daily(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Daily feed rows to silver quotes for the requested survey dates (all by default)."""
-    rows = daily_quote_rows(spread_over_cores(drop_bad_daily_dates(bronze, settings)), settings)
+    rows = daily_quote_rows(drop_bad_daily_dates(bronze, settings), settings)
     return collapse_min_prices(filter_dates(rows, dates)).select(*schemas.QUOTE_COLUMNS)
 
 
@@ -164,9 +151,11 @@ def legacy_quote_columns() -> list[Column]:
 
 
 def legacy_row_is_valid(settings: Settings = DEFAULT_SETTINGS) -> Column:
-    """Legacy rows surveyed after the broken period, with a positive price."""
-    return (F.col("data_pesquisa") > F.lit(settings.legacy_last_bad_date)) & (
-        values.parse_comma_price("preco_encontrado") > 0
+    """Legacy rows with a valid survey date after the broken period and a positive price."""
+    return (
+        (F.col("data_pesquisa") > F.lit(settings.legacy_last_bad_date))
+        & values.parse_iso_date("data_pesquisa").isNotNull()
+        & (values.parse_comma_price("preco_encontrado") > 0)
     )
 
 

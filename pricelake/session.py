@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # A table has a folder for each survey date; listing them needs few tasks, not one for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streaming state larger than memory spills to local disk and is checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -69,21 +71,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run's tables."""
-    size_file_listing(spark)
     return f"{shared_root(spark)}/pricelake-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def size_file_listing(spark: SparkSession) -> None:
-    """List partitioned tables with about one task per core rather than one per folder.
-
-    A table partitioned by survey date has a folder per day; Spark's default lists
-    them with up to one task per folder, which costs more than the listing itself.
-    """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key, "10000") == "10000":
-        spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, reusing the configured folder when set."""
     if not spark.sparkContext.getCheckpointDir():
