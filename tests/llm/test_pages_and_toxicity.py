@@ -24,7 +24,8 @@ def test_warc_round_trip(spark, tmp_path):
         data = (html or "").encode()
         again = page_id in (1, 2)
         expected.append((page_id, url, len(data), hashlib.sha1(data).hexdigest(), "revisit" if again else "response", 3 if again else None, None if again else data))
-    assert sorted(map(repr, map(tuple, rows))) == sorted(map(repr, ((*e[:6], None if e[6] is None else bytearray(e[6])) for e in expected)))
+    found = [(*row[:6], None if row["payload"] is None else bytes(row["payload"])) for row in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_archives_are_deterministic(spark, tmp_path):
