@@ -14,13 +14,10 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.session import new_work_dir, remove_own_folder
-
 
 def _dynamic_overwrite(df: DataFrame, path: str, by: Sequence[str]) -> None:
     # Rebalancing on the partition columns gives each partition few, well-sized files;
@@ -34,26 +31,6 @@ def _dynamic_overwrite(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
-def write_unless_empty(df: DataFrame, write, persist: bool = True) -> bool:
-    """Run ``write(df)`` only when ``df`` has a row; returns whether it wrote.
-
-    With ``persist`` the frame is cached so the emptiness check and the write
-    share one evaluation, which suits aggregated frames; a lost executor
-    recomputes its blocks from lineage. A plain scan is better probed without
-    caching: the check then reads a single split.
-    """
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if df.isEmpty():
-            return False
-        write(df)
-        return True
-    finally:
-        if persist:
-            df.unpersist()
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
     try:
@@ -68,9 +45,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return read_if_exists(spark, path) is not None
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str], persist: bool = True) -> bool:
-    """Create the table on first write, or replace just the partitions present in ``df``."""
-    return write_unless_empty(df, lambda rows: _dynamic_overwrite(rows, path, by), persist)
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> bool:
+    """Create the table on first write, or replace just the partitions present in ``df``.
+
+    Returns whether there were rows to write. The test for rows computes only the
+    first of them, so ``df`` should be a plain scan.
+    """
+    if df.isEmpty():
+        return False
+    _dynamic_overwrite(df, path, by)
+    return True
 
 
 def _empty_partition(spark: SparkSession, path: str, column: str, value: dt.date, data_schema) -> None:
@@ -86,35 +70,28 @@ def replace_dates(
 ) -> bool:
     """Make every requested date of the table hold exactly the rows of ``df`` for it.
 
-    The new rows are first written once to a staging table in the shared folder:
-    that cuts their lineage, so a lost executor never recomputes the conform, and
-    a one-column scan of it tells which dates have rows. Dates with new rows
-    are then swapped in with one dynamic overwrite; afterwards, requested dates
-    that the table still holds but ``df`` does not are emptied, so new rows are
-    written before stale dates disappear. Without any new row the table is left
-    untouched and ``False`` is returned.
+    The new rows are written once, by a dynamic overwrite that also notes which dates
+    it wrote. Afterwards, requested dates that the table still holds but ``df`` does
+    not are emptied, so new rows are written before stale dates disappear. Without any
+    new row the table's rows are left as they were and ``False`` is returned.
     """
     spark = df.sparkSession
-    staging = new_work_dir(spark, "staged-dates")
-    try:
-        df.write.parquet(staging)
-        staged = read_if_exists(spark, staging)
-        if staged is None or staged.isEmpty():
-            return False
-        requested = dates if isinstance(dates, DataFrame) else date_frame(spark, dates)
-        fresh = staged.select(F.col(column).alias("d")).distinct()
-        # Requested dates without new rows; bounded by the calendar, not by data volume.
-        without_rows = [row["d"] for row in requested.join(fresh, "d", "left_anti").collect()]
-        had_table = table_exists(spark, path)
-        _dynamic_overwrite(staged, path, [column])
-        if had_table and without_rows:
-            stored = spark.read.parquet(path).where(F.col(column).isin(without_rows)).select(column).distinct()
-            data_schema = df.drop(column).schema
-            for row in stored.collect():
-                _empty_partition(spark, path, column, row[column], data_schema)
-        return True
-    finally:
-        remove_own_folder(spark, staging)
+    requested = dates if isinstance(dates, DataFrame) else date_frame(spark, dates)
+    had_table = table_exists(spark, path)
+    written = Observation()
+    # As many values as there are dates: bounded by the calendar.
+    noted = df.observe(written, F.collect_set(F.col(column).cast("string")).alias("dates"))
+    _dynamic_overwrite(noted, path, [column])
+    fresh = set(written.get["dates"])
+    if not fresh:
+        return False
+    without_rows = [row["d"] for row in requested.collect() if row["d"].isoformat() not in fresh]
+    if had_table and without_rows:
+        stored = spark.read.parquet(path).where(F.col(column).isin(without_rows)).select(column).distinct()
+        data_schema = df.drop(column).schema
+        for row in stored.collect():
+            _empty_partition(spark, path, column, row[column], data_schema)
+    return True
 
 
 def date_frame(spark: SparkSession, dates: Iterable[dt.date]) -> DataFrame:
@@ -143,19 +120,25 @@ def write_snapshot(df: DataFrame, table_root: str, partition_by: Sequence[str] |
     Each run writes a new ``snapshot=<id>`` folder beside the previous ones, so the
     previous snapshot stays readable until the new one is complete: readers never
     see a missing or half-written table. Every row is written once. An empty
-    ``df`` publishes nothing and returns ``None``.
+    ``df`` leaves an unmarked folder, which readers ignore, and returns ``None``.
     """
     snapshot = snapshot or new_snapshot_id()
     target = f"{table_root.rstrip('/')}/{SNAPSHOT_COLUMN}={snapshot}"
 
-    def write(rows: DataFrame) -> None:
-        if partition_by:
-            writer = rows.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
-        else:
-            writer = rows.write.mode("errorifexists")
-        writer.parquet(target)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(target)
+    written = read_if_exists(df.sparkSession, target)
+    if written is None or written.isEmpty():
+        return None
+    _mark_committed(df.sparkSession, target)
+    return snapshot
+
 
-    return snapshot if write_unless_empty(df, write) else None
+def _mark_committed(spark: SparkSession, folder: str) -> None:
+    """Add the marker by which readers know a complete snapshot."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
 
 
 def _committed_snapshots(spark: SparkSession, table_root: str) -> list[str]:
