@@ -44,6 +44,15 @@ def repair_encoding(c, before_fix) -> Column:
     return F.when(_col(before_fix), F.coalesce(repaired, c)).otherwise(c)
 
 
+def upper_case(c) -> Column:
+    """Upper case, character by character: one whose capital has several letters, like ``ß``, stays."""
+    c = _col(c)
+    single = F.transform(
+        F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0)), lambda ch: F.when(F.length(F.upper(ch)) == 1, F.upper(ch)).otherwise(ch)
+    )
+    return F.when(F.length(F.upper(c)) == F.length(c), F.upper(c)).otherwise(F.array_join(single, ""))
+
+
 def fold_accents(c) -> Column:
     """Replace accented capitals by their base letter; other characters stay."""
     return F.translate(_col(c), ACCENTED_CAPITALS, BASE_CAPITALS)
@@ -54,7 +63,7 @@ def normalize_text(c, before_fix=None) -> Column:
     c = _col(c)
     if before_fix is not None:
         c = repair_encoding(c, before_fix)
-    return fold_accents(F.upper(c))
+    return fold_accents(upper_case(c))
 
 
 def strip_city(c, suffix: str) -> Column:
@@ -104,7 +113,7 @@ def street_name(line) -> Column:
 
 def abbreviate_legacy_street(c) -> Column:
     """Legacy street line: upper-case, abbreviate street types, fold accents; no trim."""
-    return fold_accents(_apply_replacements(F.upper(_col(c)), LEGACY_STREET_REPLACEMENTS))
+    return fold_accents(_apply_replacements(upper_case(c), LEGACY_STREET_REPLACEMENTS))
 
 
 def description_parts(c) -> Column:

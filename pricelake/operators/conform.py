@@ -32,9 +32,8 @@ def before_fix(settings: Settings = DEFAULT_SETTINGS) -> Column:
 def filter_dates(df: DataFrame, dates: Iterable[dt.date] | DataFrame | None, column: str = "dt_referencia") -> DataFrame:
     """Keep the requested survey dates; ``None`` keeps all.
 
-    A list becomes an ``IN`` predicate that Spark pushes to the scan. A DataFrame of
-    dates (one ``d`` column, bounded by the calendar) is joined as a broadcast
-    semi join, which suits long backfill ranges.
+    A DataFrame of dates (one ``d`` column, bounded by the calendar) is joined as a
+    broadcast semi join, which suits long backfill ranges.
     """
     if dates is None:
         return df
@@ -51,16 +50,19 @@ def daily_quote_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     every derived column, since conditional expressions are not shared otherwise.
     """
     fix = before_fix(settings)
-    texts = bronze.select(
+    repaired = bronze.select(
+        "*", *[text.repair_encoding(c, fix).alias(f"_{c}") for c in ("rede", "endereco_completo", "descricao")]
+    )
+    texts = repaired.select(
         values.parse_iso_date("data_pesquisa").alias("dt_referencia"),
         values.parse_integer("id_empresa", "int").alias("cd_empresa"),
-        text.normalize_text("rede", fix).alias("nm_rede"),
+        text.normalize_text("_rede").alias("nm_rede"),
         text.fold_accents(
-            text.strip_city(F.upper(text.repair_encoding("endereco_completo", fix)), settings.city_suffix)
+            text.strip_city(text.upper_case("_endereco_completo"), settings.city_suffix)
         ).alias("_address"),
         values.id_or_zero("codigo_categoria", "int").alias("cd_categoria"),
         values.parse_integer("id_produto", "bigint").alias("cd_produto"),
-        text.normalize_text("descricao", fix).alias("nm_descricao_original"),
+        text.normalize_text("_descricao").alias("nm_descricao_original"),
         values.parse_decimal("preco_regular", 11, 2).alias("vl_preco_regular"),
         values.parse_decimal("preco_atacado", 10, 2).alias("vl_preco_atacado"),
         values.parse_decimal("preco_atacado_qtd", 10, 0).alias("vl_preco_atacado_quantidade"),
@@ -109,21 +111,34 @@ def conform_daily(
     dates: Iterable[dt.date] | DataFrame | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Daily feed rows to silver quotes for the requested survey dates (all by default)."""
+    """Daily feed rows to silver quotes for the requested survey dates (all by default).
+
+    A list of dates is also compared with the raw text, which Spark pushes to the scan.
+    """
+    if dates is not None and not isinstance(dates, DataFrame):
+        dates = list(dates)
+        bronze = bronze.where(F.col("data_pesquisa").isin([d.isoformat() for d in dates]))
     rows = daily_quote_rows(drop_bad_daily_dates(bronze, settings), settings)
     return collapse_min_prices(filter_dates(rows, dates)).select(*schemas.QUOTE_COLUMNS)
 
 
-def newest_dump(bronze: DataFrame) -> DataFrame:
-    """Rows of the newest full dump, chosen over the whole table before any other filter.
+def newest_file_dates(bronze: DataFrame, count: int = 1) -> list[dt.date]:
+    """The newest ``count`` file dates of a landed table, newest first."""
+    days = bronze.select("year", "month", "day").distinct().select(values.file_date().alias("d")).where("d is not null")
+    return [row["d"] for row in days.orderBy(F.desc("d")).limit(count).collect()]
 
-    The newest file date is one row, so it is broadcast; the join is on the file
-    date partition columns, which lets Spark prune the older dumps when it can.
-    """
-    newest = bronze.agg(F.max(values.file_date()).alias("_newest")).select(
-        F.year("_newest").alias("year"), F.month("_newest").alias("month"), F.dayofmonth("_newest").alias("day")
-    )
-    return bronze.join(F.broadcast(newest), ["year", "month", "day"], "left_semi").select(*bronze.columns)
+
+def rows_of_files(bronze: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    """Rows landed with the given file dates; comparing with literals prunes all other folders."""
+    wanted = F.lit(False)
+    for d in dates:
+        wanted = wanted | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    return bronze.where(wanted)
+
+
+def newest_dump(bronze: DataFrame) -> DataFrame:
+    """Rows of the newest full dump, chosen over the whole table before any other filter."""
+    return rows_of_files(bronze, newest_file_dates(bronze))
 
 
 def legacy_quote_columns() -> list[Column]:
@@ -132,13 +147,13 @@ def legacy_quote_columns() -> list[Column]:
         values.parse_iso_date("data_pesquisa").alias("dt_referencia"),
         F.lit(ORIGIN_LEGACY).alias("nm_origem"),
         values.parse_integer("id_empresa", "int").alias("cd_empresa"),
-        text.fold_accents(F.upper("rede")).alias("nm_rede"),
-        text.fold_accents(F.upper("bairro")).alias("nm_bairro"),
+        text.fold_accents(text.upper_case("rede")).alias("nm_rede"),
+        text.fold_accents(text.upper_case("bairro")).alias("nm_bairro"),
         text.abbreviate_legacy_street("endereco_rua").alias("nm_endereco_logradouro"),
         F.col("endereco_numero").cast("string").alias("nm_endereco_numero"),
         values.id_or_zero("id_produto_classificacao", "bigint").alias("cd_categoria"),
         values.id_or_zero("id_produto", "bigint").alias("cd_produto"),
-        F.upper("produto").alias("nm_produto"),
+        text.upper_case("produto").alias("nm_produto"),
         F.lit(BRAND_NOT_INFORMED).alias("nm_marca"),
         text.compose_pack("qtd_embalagem", "unidade_sigla").alias("nm_tipo"),
         text.compose_description("produto", "qtd_embalagem", "unidade_sigla").alias("nm_descricao_original"),
@@ -206,7 +221,7 @@ def daily_addresses(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     """Distinct raw daily addresses split into street, number and district."""
     distinct = _daily_with_date(bronze, settings).select("before_fix", "endereco_completo").distinct()
     address = text.fold_accents(
-        text.strip_city(F.upper(text.repair_encoding("endereco_completo", "before_fix")), settings.city_suffix)
+        text.strip_city(text.upper_case(text.repair_encoding("endereco_completo", "before_fix")), settings.city_suffix)
     )
     parts = text.address_parts(address)
     line = text.street_line(parts)
@@ -252,7 +267,7 @@ def legacy_descriptions(bronze: DataFrame) -> DataFrame:
         "produto",
         "qtd_embalagem",
         "unidade_sigla",
-        F.upper("produto").alias("nm_produto"),
+        text.upper_case("produto").alias("nm_produto"),
         text.compose_description("produto", "qtd_embalagem", "unidade_sigla").alias("nm_descricao_original"),
         text.compose_pack("qtd_embalagem", "unidade_sigla").alias("nm_tipo"),
     )

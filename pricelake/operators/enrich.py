@@ -78,10 +78,15 @@ def first_success(responses: DataFrame) -> DataFrame:
 
 
 def first_usable_image(body: Column) -> Column:
-    """First ``images`` element with a non-empty ``thumbnailUrl``; NULL if none or unparseable."""
-    parsed = F.from_json(body, schemas.SEARCH_RESPONSE_BODY)
-    usable = F.filter(parsed["images"], lambda image: image["thumbnailUrl"].isNotNull() & (image["thumbnailUrl"] != ""))
-    return F.get(usable, 0)
+    """First ``images`` element whose ``thumbnailUrl`` is a non-empty string; NULL if none or unparseable."""
+
+    def is_usable(image: Column) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(image, "$.thumbnailUrl", "variant"))
+        return (kind == "STRING") & (F.try_variant_get(image, "$.thumbnailUrl", "string") != "")
+
+    image = F.get(F.filter(F.from_json(body, "images array<variant>")["images"], is_usable), 0)
+    fields = [F.try_variant_get(image, f"$.{name}", "string").alias(name) for name in ("thumbnailUrl", "title", "source", "link")]
+    return F.when(image.isNotNull(), F.struct(*fields))
 
 
 def image_columns(image: Column) -> list[Column]:

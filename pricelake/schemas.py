@@ -127,26 +127,6 @@ IMAGE_CACHE = T.StructType(
 
 IMAGE_CACHE_COLUMNS = tuple(f.name for f in IMAGE_CACHE.fields)
 
-# Shape of an image search response body; fields not listed are ignored.
-SEARCH_RESPONSE_BODY = T.StructType(
-    [
-        T.StructField(
-            "images",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("title", _S),
-                        T.StructField("imageUrl", _S),
-                        T.StructField("thumbnailUrl", _S),
-                        T.StructField("source", _S),
-                        T.StructField("link", _S),
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
 SEARCH_RESPONSES = T.StructType(
     [
         T.StructField("cd_produto", T.LongType()),

@@ -84,10 +84,11 @@ def test_encoding_repair_depends_on_date_and_content(spark):
 
 
 def test_chain_names_fold_accents_but_not_enye(spark):
-    bronze = daily_rows(spark, [{"data_pesquisa": "2024-01-02", "rede": r} for r in ("Ipê", "IPE", "Açaí Ñandu")])
+    bronze = daily_rows(spark, [{"data_pesquisa": "2024-01-02", "rede": r} for r in ("Ipê", "IPE", "Açaí Ñandu", "Weißbrot ﬁm 𝒳é")])
     got = {r["rede"]: r["nm_rede"] for r in conform.chain_names(bronze).collect()}
     assert got["Ipê"] == got["IPE"] == "IPE"
     assert got["Açaí Ñandu"] == "ACAI ÑANDU"
+    assert got["Weißbrot ﬁm 𝒳é"] == "WEIßBROT ﬁM 𝒳E"
 
 
 def legacy_rows(spark, rows):
@@ -130,6 +131,7 @@ def test_legacy_uses_only_the_newest_dump_and_good_dates(spark):
         [
             {"data_pesquisa": "2022-09-26", "preco_encontrado": "5,00"},
             {"data_pesquisa": "2022-09-27", "preco_encontrado": "5,00"},
+            {"data_pesquisa": "2022-13-45", "preco_encontrado": "5,00"},
             {"data_pesquisa": "2022-10-05", "preco_encontrado": "5,00", "year": 2023, "month": 3, "day": 13},
         ],
     )
@@ -285,11 +287,13 @@ def test_first_usable_image(spark):
         (4, 1, 200, '{"images": [{"thumbnailUrl": "t'),
         (0, 1, 200, '{"images": [{"thumbnailUrl": "t0"}]}'),
         (5, 1, 500, '{"images": [{"thumbnailUrl": "t5"}]}'),
+        (6, 1, 200, '{"images": [{"thumbnailUrl": 5}, {"thumbnailUrl": {"a": 1}}, "text", {"thumbnailUrl": "t6", "title": "b"}]}'),
     ]
     responses = spark.createDataFrame(bodies, schemas.SEARCH_RESPONSES)
     rows = enrich.parse_responses(responses).collect()
-    assert [(r["cd_produto"], r["nm_url_thumbnail"], r["nm_source_title"], r["nm_source_name"]) for r in rows] == [
-        (1, "t2", "Pão douro", "sx")
+    assert sorted((r["cd_produto"], r["nm_url_thumbnail"], r["nm_source_title"], r["nm_source_name"]) for r in rows) == [
+        (1, "t2", "Pão douro", "sx"),
+        (6, "t6", "b", None),
     ]
 
 
