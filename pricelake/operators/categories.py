@@ -8,6 +8,9 @@ Two sources of evidence, both plain joins and aggregates:
    categories of the labelled products whose names contain it, weighted by how
    many such products there are.
 
+Quotes are summarised once, and all evidence is taken from the summary. Product 0
+stands for every unidentified product, so it is left out.
+
 The catalogue wins when it lists a category; otherwise the best-voted category
 is taken, with its share of the votes as confidence.
 """
@@ -20,22 +23,29 @@ from pyspark.sql import functions as F
 from pricelake.functions.text import fold_accents
 from pricelake.functions.values import parse_integer
 from pricelake.operators.quality import latest_product_catalog
+from pricelake.session import new_work_dir
+
+
+def product_summary(quotes: DataFrame) -> DataFrame:
+    """Number of quotes ``n`` of each identified product under each category and name."""
+    identified = quotes.where(F.col("cd_produto") != 0)
+    return identified.groupBy("cd_produto", "cd_categoria", "nm_produto").agg(F.count(F.lit(1)).alias("n"))
 
 
-def product_labels(quotes: DataFrame) -> DataFrame:
+def product_labels(summary: DataFrame) -> DataFrame:
     """Each product's most frequent known category (ties: the smaller code)."""
     counts = (
-        quotes.where(F.col("cd_produto").isNotNull() & (F.col("cd_categoria") != 0))
+        summary.where(F.col("cd_categoria") != 0)
         .groupBy("cd_produto", "cd_categoria")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     best = counts.groupBy("cd_produto").agg(F.min(F.struct((-F.col("n")).alias("neg"), "cd_categoria")).alias("b"))
     return best.select("cd_produto", F.col("b.cd_categoria").alias("cd_categoria"))
 
 
-def product_names(quotes: DataFrame) -> DataFrame:
+def product_names(summary: DataFrame) -> DataFrame:
     """Each product's smallest name, and the set of words of all its names."""
-    names = quotes.where(F.col("cd_produto").isNotNull()).select(
+    names = summary.select(
         "cd_produto", "nm_produto", fold_accents(F.upper("nm_produto")).alias("folded")
     )
     return names.groupBy("cd_produto").agg(
@@ -86,12 +96,14 @@ def impute_categories(
     ``hidden`` (a ``cd_produto`` frame) treats those labelled products as unknown
     too, to measure accuracy on held-out products.
     """
-    labels = product_labels(quotes)
+    path = new_work_dir(quotes.sparkSession, "product-summary")
+    product_summary(quotes).write.parquet(path)
+    summary = quotes.sparkSession.read.parquet(path)
+    labels = product_labels(summary)
     if hidden is not None:
         labels = labels.join(hidden.select("cd_produto"), "cd_produto", "left_anti")
-    products = quotes.where(F.col("cd_produto").isNotNull()).select("cd_produto").distinct()
-    targets = products.join(labels.select("cd_produto"), "cd_produto", "left_anti")
-    names = product_names(quotes)
+    names = product_names(summary)
+    targets = names.select("cd_produto").join(labels.select("cd_produto"), "cd_produto", "left_anti")
     voted = vote_categories(targets, names, labels)
     result = targets.join(names.select("cd_produto", "nm_produto"), "cd_produto", "left").join(
         voted.select("cd_produto", F.col("cd_categoria").alias("voted"), "confidence"), "cd_produto", "left"

@@ -6,9 +6,8 @@ plans with a partial ``WindowGroupLimit`` before the shuffle: each task keeps on
 its best row per key, so a key holding a large share of the rows does not move
 those rows or pile them into one task.
 
-``rows_on_latest_date`` keeps every row on a key's newest date. It takes the
-newest date with a partial aggregate and joins back on key and date, which spreads
-a hot key over its dates.
+``rows_on_latest_date`` keeps every row on a key's newest date: a ``rank() = 1``
+filter, which is reduced before the shuffle in the same way.
 """
 
 from __future__ import annotations
@@ -38,9 +37,8 @@ def latest_per_key(
 def rows_on_latest_date(df: DataFrame, keys: Sequence[str], date_col: str, out_date: str) -> DataFrame:
     """Every row of a key on its newest date, with that date as ``out_date``.
 
-    Keys are matched with equality, so rows with a NULL key never match.
+    Rows with a NULL key or date are left out.
     """
-    renamed = {k: f"_key_{i}" for i, k in enumerate(keys)}
-    newest = df.groupBy(*[F.col(k).alias(renamed[k]) for k in keys]).agg(F.max(date_col).alias(out_date))
-    cond = [F.col(k) == F.col(renamed[k]) for k in keys] + [F.col(date_col) == F.col(out_date)]
-    return df.join(newest, cond, "inner").drop(*renamed.values())
+    w = Window.partitionBy(*keys).orderBy(F.desc(date_col))
+    ranked = df.dropna(subset=[*keys, date_col]).withColumn("_rank", F.rank().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank").withColumn(out_date, F.col(date_col))

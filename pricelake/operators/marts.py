@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.pricing import price_label_columns, wholesale_price
@@ -85,19 +85,26 @@ def current_prices_with_ties(quotes: DataFrame) -> DataFrame:
 PRODUCT_VARIANT_KEYS = ("cd_produto", "nm_produto", "nm_tipo", "nm_marca")
 
 
-def product_dimension(quotes: DataFrame, images: DataFrame) -> DataFrame:
-    """One row per product: newest description, its lowest price that day, its image.
+def newest_descriptions(quotes: DataFrame) -> DataFrame:
+    """Each product's newest description with its lowest price that day.
 
     Descriptions are grouped per day with the lowest wholesale-or-retail price. The
     newest group wins; on one day the cheapest, then the smallest texts, win.
-    Products without a cached image keep NULL image columns.
     """
     group_keys = (*PRODUCT_VARIANT_KEYS, "nm_descricao_original", "dt_referencia")
     daily = quotes.groupBy(*group_keys).agg(F.min(wholesale_price()).alias("vl_ultimo_preco_mais_baixo"))
     tiebreak = ascending_nulls_last(
         "vl_ultimo_preco_mais_baixo", "nm_descricao_original", "nm_produto", "nm_tipo", "nm_marca"
     )
-    newest = latest_per_key(daily, ["cd_produto"], "dt_referencia", tiebreak)
+    return latest_per_key(daily, ["cd_produto"], "dt_referencia", tiebreak)
+
+
+def product_dimension(quotes: DataFrame, images: DataFrame) -> DataFrame:
+    """One row per product: newest description, its lowest price that day, its image.
+
+    Products without a cached image keep NULL image columns.
+    """
+    newest = newest_descriptions(quotes)
     pictures = images.select("cd_produto", "nm_url_thumbnail", "nm_source_name", "nm_source_link")
     return newest.join(pictures, "cd_produto", "left").select(
         "cd_produto",
@@ -135,11 +142,13 @@ def store_dimension(quotes: DataFrame, match_district: bool = False) -> DataFram
     last seen on its date by some store; by default a store's last day therefore
     keeps the addresses every store of the chain quoted on that day.
     """
-    last_seen = quotes.groupBy("cd_empresa", "nm_rede", "nm_bairro").agg(F.max("dt_referencia").alias("dt_referencia"))
-    match_on = ["nm_rede", "nm_bairro", "dt_referencia"] if match_district else ["nm_rede", "dt_referencia"]
-    pairs = last_seen.select(*match_on).dropna(subset=match_on).distinct()
-    kept = quotes.where(F.col("nm_rede").isNotNull() & F.col("nm_bairro").isNotNull()).join(
-        pairs, match_on, "left_semi"
+    # Few rows remain for each store, address and date; all that follows works on those.
+    seen = quotes.select("cd_empresa", *STORE_ADDRESS, "dt_referencia").distinct()
+    store = Window.partitionBy("cd_empresa", "nm_rede", "nm_bairro")
+    same_day = Window.partitionBy("nm_rede", *(["nm_bairro"] if match_district else []), "dt_referencia")
+    marked = seen.withColumn("_last", F.col("dt_referencia") == F.max("dt_referencia").over(store))
+    kept = marked.withColumn("_kept", F.max("_last").over(same_day)).where(
+        F.col("_kept") & F.col("nm_rede").isNotNull() & F.col("nm_bairro").isNotNull()
     )
     return kept.groupBy(*STORE_ADDRESS).agg(F.max("dt_referencia").alias("dt_ultima_atualizacao"))
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from pricelake.operators.categories import impute_categories, product_labels
+from pricelake.operators.categories import impute_categories, product_labels, product_summary
 from pricelake.plans.gold import load_quotes
 from pricelake.plans.insights import impute_missing_category
 from pricelake.plans.silver import load_products
@@ -8,7 +8,7 @@ from pricelake.plans.silver import load_products
 
 def _held_out_accuracy(spark, folder, with_catalogue):
     quotes = load_quotes(spark, folder)
-    labels = product_labels(quotes)
+    labels = product_labels(product_summary(quotes))
     # A quarter of the labelled products, chosen by a hash of the id, is hidden from training.
     hidden = labels.where(F.pmod(F.xxhash64("cd_produto"), F.lit(4)) == 0).select("cd_produto", F.col("cd_categoria").alias("truth"))
     catalogue = load_products(spark, folder) if with_catalogue else None
@@ -33,7 +33,7 @@ def test_catalogue_and_names_predict_held_out_products(spark, medium):
 def test_every_unknown_product_gets_one_row(spark, medium):
     result = impute_missing_category(spark, medium)
     unknown = (
-        load_quotes(spark, medium).where(F.col("cd_produto").isNotNull())
+        load_quotes(spark, medium).where(F.col("cd_produto") != 0)
         .groupBy("cd_produto").agg(F.max(F.col("cd_categoria") != 0).alias("known"))
         .where(~F.col("known"))
     )
