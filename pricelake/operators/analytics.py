@@ -366,9 +366,9 @@ def product_first_seen(quotes: DataFrame) -> DataFrame:
     span = rows.groupBy("cd_produto").agg(
         F.min("dt_referencia").alias("first_seen"), F.max("dt_referencia").alias("last_seen")
     )
-    first_day = rows.join(
-        span.select("cd_produto", F.col("first_seen").alias("dt_referencia")), ["cd_produto", "dt_referencia"]
-    )
+    w = Window.partitionBy("cd_produto").orderBy("dt_referencia")
+    dated = rows.where(F.col("dt_referencia").isNotNull()).select("cd_produto", "dt_referencia", "cd_empresa", "nm_rede")
+    first_day = dated.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
     counts = first_day.groupBy("cd_produto").agg(
         F.countDistinct("cd_empresa").alias("n_stores_first_day"),
         F.countDistinct("nm_rede").alias("n_chains_first_day"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, marts, quality
+from pricelake.operators import analytics, comparisons, marts, quality
 from pricelake.plans.gold import SNAPSHOT_AS_OF, load_images, load_quotes
 from pricelake.plans.silver import load_daily, load_legacy, load_products
 from pricelake.session import new_work_dir
@@ -154,3 +155,25 @@ def impute_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelake.operators.categories import impute_categories
 
     return impute_categories(load_quotes(spark, tables_dir), load_products(spark, tables_dir))
+
+
+def category_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-month price rise of each product category, comparing the same products."""
+    return comparisons.category_inflation(load_quotes(spark, tables_dir))
+
+
+def cheapest_per_unit(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    """Cheapest offers per kilogram, litre or piece in each district."""
+    return comparisons.cheapest_per_unit(load_quotes(spark, tables_dir), as_of)
+
+
+def send_price_updates(spark: SparkSession, tables_dir: str, as_of: dt.date = SNAPSHOT_AS_OF) -> DataFrame:
+    """Changes of the recent price table since the previous day's publication.
+
+    A publication uses the quotes dated before its own day.
+    """
+    quotes = load_quotes(spark, tables_dir)
+    old, new = (
+        marts.recent_prices(quotes.where(F.col("dt_referencia") < F.lit(day)), day) for day in (as_of - dt.timedelta(days=1), as_of)
+    )
+    return comparisons.price_updates(old, new)
