@@ -22,6 +22,10 @@ from pricelake.settings import (
 
 _LATIN1_ONLY = "\\A[\\u0000-\\u00FF]*\\z"
 
+# Characters whose capital has several letters, and private-use characters that hold their place.
+WITHOUT_ONE_CAPITAL = "".join(chr(i) for i in range(0x10000) if len(chr(i).upper()) > 1)
+_STAND_INS = "".join(chr(0xF0000 + i) for i in range(len(WITHOUT_ONE_CAPITAL)))
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,10 +51,8 @@ def repair_encoding(c, before_fix) -> Column:
 def upper_case(c) -> Column:
     """Upper case, character by character: one whose capital has several letters, like ``ß``, stays."""
     c = _col(c)
-    single = F.transform(
-        F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0)), lambda ch: F.when(F.length(F.upper(ch)) == 1, F.upper(ch)).otherwise(ch)
-    )
-    return F.when(F.length(F.upper(c)) == F.length(c), F.upper(c)).otherwise(F.array_join(single, ""))
+    kept = F.translate(F.upper(F.translate(c, WITHOUT_ONE_CAPITAL, _STAND_INS)), _STAND_INS, WITHOUT_ONE_CAPITAL)
+    return F.when(F.length(F.upper(c)) == F.length(c), F.upper(c)).otherwise(kept)
 
 
 def fold_accents(c) -> Column:
