@@ -45,13 +45,14 @@ class WordEncoder(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.symbols = byte_symbols()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self[""] = b""
         word = piece.rstrip(".,")
-        if word != piece and word.isalpha():
+        if word != piece and word.lower().isalpha():
             found = self[word] + self[piece[len(word):]]
         elif word.isalpha() and word.islower() and is_latin(word):
             # Nothing is left to normalise or to split: the merges alone remain.
@@ -63,8 +64,12 @@ class WordEncoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        # Latin-1 has one lower case for each letter; other texts are left to the tokenizer.
-        words = (text.lower() if is_latin(text) else text).replace("\n", " ").split(" ")
+        # Latin-1 has one lower case for each letter; other texts are left to the tokenizer,
+        # and so are those in which lower case would make a special token out of plain text.
+        lower = text.lower()
+        if not is_latin(text) or any(token in lower for token in self.special):
+            lower = text
+        words = lower.replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
 
 

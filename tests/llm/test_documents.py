@@ -137,7 +137,7 @@ def test_contained_items(spark):
     assert got == {(d, i) for d in (0, 1, 2) for i in (1, 4)}
 
 
-TRICKY = [None, "", " ", "a  b\n\n c", "it's <|endoftext|> x<|endoftext|>", "ÀÉ ça 12345 ½ ²", "  x y", "é 日本語 🙂🙂", "!!!... ---", "ab" * 3000, "The cat,\nthe hat. "]
+TRICKY = [None, "", " ", "a  b\n\n c", "it's <|endoftext|> x<|endoftext|>", "ÀÉ ça 12345 ½ ²", "  x y", "é 日本語 🙂🙂", "!!!... ---", "ab" * 3000, "The cat,\nthe hat. ", "<|ENDOFTEXT|> <|endOfText|>.", "İ, İ"]
 
 
 def test_token_counts_equal_the_tokenizer(spark):
