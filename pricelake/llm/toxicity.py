@@ -2,8 +2,8 @@
 
 A bidirectional gated recurrent network reads windows of words; attention pools its
 states into one score for the window, and a text scores as its worst window does. Each
-word enters by itself and by its character sequences, so inflected and compound insults
-are recognised. Everything is trained here with numpy, from labelled texts alone.
+word enters by itself and by its first characters, so inflected insults are recognised.
+Everything is trained here with numpy, from labelled texts alone.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ WINDOW, STRIDE = 32, 16
 INPUTS = 4
 HIDDEN = 8
 FOLDS = 4
-SEQUENCE_LENGTHS = (4, 5)
+BEGINNINGS = range(3, 8)
 MARKS = ".,;:!?\"'()[]{}<>*#$%&-_"
 SURE = 3.5
 ORDINARY_TEXTS = 8
@@ -32,10 +32,9 @@ def words_of(text: str) -> list[str]:
     return text.lower().split()
 
 
-def sequences(word: str) -> set[str]:
-    """Character sequences of a word with its begin marked."""
-    marked = "<" + word
-    return {marked[i : i + n] for n in SEQUENCE_LENGTHS for i in range(len(marked) - n + 1)}
+def beginnings(word: str) -> set[str]:
+    """The first three to seven characters of a longer word."""
+    return {word[:n] for n in BEGINNINGS if n < len(word)}
 
 
 def evidence(counts: dict[int, Counter], without: dict[int, Counter], n_toxic: int, n_clean: int) -> Evidence:
@@ -71,13 +70,13 @@ class WordInputs(dict):
         word = piece.strip(MARKS)
         parts = self.parts
         own = self.words.get(word)
-        # Sequences speak for rare words only; an ordinary word has no evidence at all.
-        known = [parts[s] for s in sequences(word) if s in parts] if own != 0 else []
+        # Beginnings speak for rare words only; an ordinary word has no evidence at all.
+        known = [parts[s] for s in beginnings(word) if s in parts] if own != 0 else []
         row = 1
         if known or own:
             if self.used == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            # The word itself, its strongest and weakest sequence, and their mean over its length.
+            # The word itself, its strongest and weakest beginning, and their sum over its length.
             self.table[self.used] = own or 0.0, max(known, default=0.0), min(known, default=0.0), sum(known) / max(1, len(word))
             row, self.used = self.used, self.used + 1
         self[piece] = row
@@ -213,12 +212,12 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     if len(set(toxic)) < 2:
         return ToxicityModel({}, {}, None)
     fold_of = [i % FOLDS for i in range(len(texts))]
-    # Numbers of texts with each word and each character sequence, by fold and label.
+    # Numbers of texts with each word and each beginning of a word, by fold and label.
     words = [{0: Counter(), 1: Counter()} for _ in range(FOLDS + 1)]
     parts = [{0: Counter(), 1: Counter()} for _ in range(FOLDS + 1)]
     for text, fold, label in zip(texts, fold_of, toxic):
         distinct = {piece.strip(MARKS) for piece in words_of(text)}
-        in_words = set().union(*map(sequences, distinct))
+        in_words = set().union(*map(beginnings, distinct))
         for place in (fold, FOLDS):
             words[place][label].update(distinct)
             parts[place][label].update(in_words)

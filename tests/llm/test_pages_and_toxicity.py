@@ -75,7 +75,7 @@ def test_network_gradients():
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(2)
     plain = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(300)]
-    # Insults made up for the test; some only occur in compounds.
+    # Insults made up for the test; most share only their beginning.
     insults = ["zorkface", "zorkhead", "wuzzle", "zorknose"]
 
     def text(toxic):
@@ -85,12 +85,12 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
 
     labels = [i % 3 == 0 for i in range(600)]
-    docs = [(i, text(toxic)) for i, toxic in enumerate(labels)] + [(600, None), (601, "")]
+    docs = [(i, text(toxic)) for i, toxic in enumerate(labels)] + [(600, None), (601, ""), (602, "abzork cdzork efzork zor")]
     documents = spark.createDataFrame(docs, "doc_id long, text string")
     marks = spark.createDataFrame([(i, int(t)) for i, t in enumerate(labels)] + [(600, None)], "doc_id long, toxic int")
     rows = toxicity.toxicity_scores(documents, toxicity.train_on(documents, marks)).collect()
     held_out = [r for r in rows if r["held_out"] and r["doc_id"] < 600]
-    assert len(rows) == 602 and len(held_out) > 60
+    assert len(rows) == 603 and len(held_out) > 60
     assert np.mean([r["predicted"] == labels[r["doc_id"]] for r in held_out]) > 0.95
     assert not any(r["predicted"] for r in rows if r["doc_id"] >= 600)
 
