@@ -11,6 +11,7 @@ fetched or stored twice, and misses are tried again on the next run.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -30,16 +31,19 @@ RESPONSE_SCHEMA = "cd_produto bigint, attempt int, http_status int, body string"
 
 def lookup_rows(
     candidates: DataFrame,
-    fetch: Callable[[str], tuple[int, str | None]],
+    fetch: Callable[[str | None, int], tuple[int | None, str | None]],
     retries: int = 3,
     partitions: int | None = None,
     backoff_factor: float = BACKOFF_FACTOR,
+    request: str = "query",
 ) -> DataFrame:
     """Search once per candidate on the executors, retrying failed calls.
 
-    ``fetch(query)`` returns ``(http_status, body)`` and may raise; a raised
-    error counts as a failed attempt. Every attempt becomes a row, so callers can
-    audit failures. ``partitions`` caps how many look-ups run at the same time.
+    ``fetch(value, attempt)`` gets the candidate's ``request`` column and the number
+    of the attempt, from 1. It returns ``(http_status, body)``; a null status, or an
+    error that it raises, is an unanswered attempt. Unanswered attempts and those with
+    one of ``RETRY_STATUSES`` are repeated, ``retries`` times at most. Every attempt
+    becomes a row, so callers can audit failures. ``partitions`` caps how many look-ups run at the same time.
     Spark may retry a task, so calls are at least once: persist or write the
     result before using it twice.
     """
@@ -47,24 +51,60 @@ def lookup_rows(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for product, query in zip(batch["cd_produto"], batch["query"]):
+            for product, query in zip(batch["cd_produto"], batch[request]):
                 for attempt in range(1, retries + 2):
                     try:
-                        status, body = fetch(query)
-                    except Exception as error:  # Network errors are recorded like HTTP failures.
-                        status, body = 599, str(error)
+                        status, body = fetch(query, attempt)
+                    except Exception as error:  # A failed call is recorded and doesn't stop the others.
+                        status, body = None, str(error)
                     out.append((product, attempt, status, body))
-                    if status not in RETRY_STATUSES and status != 599:
+                    if status is not None and status not in RETRY_STATUSES:
                         break
                     time.sleep(backoff_factor * (2 ** (attempt - 1)))
-            yield pd.DataFrame(out, columns=["cd_produto", "attempt", "http_status", "body"])
+            yield pd.DataFrame(out, columns=["cd_produto", "attempt", "http_status", "body"]).astype({"http_status": "Int32"})
 
-    source = candidates.select("cd_produto", "query")
+    source = candidates.select("cd_produto", request)
     if partitions:
         source = source.repartition(partitions)
     return source.mapInPandas(search, RESPONSE_SCHEMA)
 
 
+def with_captured_answers(candidates: DataFrame, responses: DataFrame, most_attempts: int = 4) -> DataFrame:
+    """Candidates with the captured responses to their first attempts, as JSON in ``answers``.
+
+    With ``replay`` as its ``fetch``, ``lookup_rows`` then runs without the search service.
+    """
+    captured = responses.where(F.col("attempt").between(1, most_attempts)).dropDuplicates(["cd_produto", "attempt"])
+    answers = captured.groupBy("cd_produto").agg(F.to_json(F.collect_list(F.struct("attempt", "http_status", "body"))).alias("answers"))
+    return candidates.join(answers, "cd_produto", "left")
+
+
+def replay(answers: str | None, attempt: int) -> tuple[int | None, str | None]:
+    """The captured response to ``attempt``; an attempt without one stays unanswered."""
+    for answer in json.loads(answers or "[]"):
+        if answer["attempt"] == attempt:
+            return answer.get("http_status"), answer.get("body")
+    return None, None
+
+
+def lookup_outcomes(candidates: DataFrame, attempts: DataFrame) -> DataFrame:
+    """How each candidate's look-up ended, judged by its last attempt.
+
+    ``outcome`` is IMAGE (with the image's address), NO_IMAGE (answered without a usable
+    one) or FAILED.
+    """
+    last = attempts.groupBy("cd_produto").agg(
+        F.max("attempt").alias("n_requests"), F.max_by(F.struct("http_status", "body"), "attempt").alias("last")
+    )
+    answered = F.col("http_status") == 200
+    ended = candidates.join(last, "cd_produto").select(
+        "cd_produto", "query", "n_requests", "last.http_status",
+        F.when(F.col("last.http_status") == 200, first_usable_image(F.col("last.body"))["thumbnailUrl"]).alias("nm_url_thumbnail"),
+    )
+    outcome = F.when(answered & F.col("nm_url_thumbnail").isNotNull(), "IMAGE").when(answered, "NO_IMAGE").otherwise("FAILED")
+    return ended.select("cd_produto", "query", "n_requests", "http_status", outcome.alias("outcome"), "nm_url_thumbnail")
+
+
 def first_success(responses: DataFrame) -> DataFrame:
     """Per product, the body of its successful response with the smallest attempt.
 

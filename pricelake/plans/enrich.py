@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,22 @@ def enrich_cache(
     """Append usable images of uncached, recently quoted products to the cache.
 
     ``responses`` holds ``(cd_produto, attempt, http_status, body)`` rows, from
-    ``enrich.lookup_rows`` or a capture of the search service. The new rows are
-    first written to their own run folder in the shared root, so they are
-    computed once even though the cache they were checked against then grows;
-    that folder is returned. Nothing is appended when nothing is new.
+    ``enrich.lookup_rows`` or a capture of the search service. Returns the new rows.
     """
-    spark = quotes.sparkSession
-    cache = read_cache(spark, cache_path)
+    cache = read_cache(quotes.sparkSession, cache_path)
     candidates = marts.image_candidates(quotes, cache, settings.image_candidates_since)
+    return append_images(candidates, responses, cache_path, fetched_at)
+
+
+def append_images(candidates: DataFrame, responses: DataFrame, cache_path: str, fetched_at: Column) -> DataFrame:
+    """Append the candidates' usable images to the cache, one row per product, and return the new rows.
+
+    They are first written to their own run folder in the shared root, so they are
+    computed once even though the cache they were checked against then grows.
+    Nothing is appended when nothing is new.
+    """
+    spark = candidates.sparkSession
+    cache = read_cache(spark, cache_path)
     rows = enrich.new_cache_rows(enrich.image_rows(candidates, responses, fetched_at), cache)
     run_dir = new_work_dir(spark, "image-lookups")
     rows.write.parquet(run_dir)
@@ -52,6 +61,38 @@ def enrich_cache(
     return appended
 
 
+def look_up_images(
+    quotes: DataFrame,
+    cache_path: str,
+    fetch: Callable[[str | None, int], tuple[int | None, str | None]],
+    fetched_at: Column,
+    settings: Settings = DEFAULT_SETTINGS,
+    answers: DataFrame | None = None,
+    **lookup_options,
+) -> DataFrame:
+    """Look up every uncached, recently quoted product, store the images found, and report each outcome.
+
+    ``fetch`` and ``lookup_options`` are those of ``enrich.lookup_rows``. Given
+    captured ``answers``, ``fetch`` gets those of the product instead of its search
+    phrase. A failed look-up skips its product. Candidates and attempts are written to
+    run folders first, so that no request is made twice by later steps.
+    """
+    spark = quotes.sparkSession
+    wanted = marts.image_candidates(quotes, read_cache(spark, cache_path), settings.image_candidates_since)
+    candidates = _kept(wanted.where("cd_produto != 0"), "image-candidates")
+    asked = candidates if answers is None else enrich.with_captured_answers(candidates, answers)
+    request = "query" if answers is None else "answers"
+    attempts = _kept(enrich.lookup_rows(asked, fetch, request=request, **lookup_options), "image-attempts")
+    append_images(candidates, attempts, cache_path, fetched_at)
+    return enrich.lookup_outcomes(candidates, attempts)
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def seed_cache(spark: SparkSession, tables_dir: str, cache_path: str) -> None:
     """Start a writable cache from the stored image cache."""
     read_table(spark, tables_dir, "image_cache", schemas.IMAGE_CACHE).write.parquet(cache_path)
@@ -76,6 +117,17 @@ def run_enrich_images(spark: SparkSession, tables_dir: str, cache_path: str | No
     return enrich_cache(load_quotes(spark, tables_dir), cache_path, load_responses(spark, tables_dir), pinned_fetch_time())
 
 
+def run_look_up_images(spark: SparkSession, tables_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Outcome of every image look-up, with the captured responses answering in place of the search service."""
+    from pricelake.plans.gold import load_quotes
+
+    if cache_path is None:
+        cache_path = new_work_dir(spark, "image-cache")
+        seed_cache(spark, tables_dir, cache_path)
+    responses = load_responses(spark, tables_dir)
+    return look_up_images(load_quotes(spark, tables_dir), cache_path, enrich.replay, pinned_fetch_time(), answers=responses, backoff_factor=0.0)
+
+
 def run_image_cache_after_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cache after one enrichment run: stored entries plus new images."""
     cache_path = new_work_dir(spark, "image-cache")

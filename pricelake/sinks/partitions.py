@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -171,6 +171,25 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(latest_snapshot_path(spark, table_root))
 
 
+def export_ordered(df: DataFrame, path: str, *order: Column | str) -> None:
+    """Write ``df`` sorted as a whole to a new folder, so that its files cover ranges that do not overlap."""
+    df.orderBy(*order).write.parquet(path)
+
+
+def read_ordered(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of ``export_ordered`` with each row's ``position`` in the order, from 1 without gaps.
+
+    It follows from the row's place in its file and the lengths of the files before,
+    so nothing is sorted again.
+    """
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    part = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    # One row for each file.
+    before = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count("*").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
+    return rows.join(files, "file").withColumn("position", F.col("begin") + F.col("place") + 1).drop("file", "place", "begin")
+
+
 def export_parquet(df: DataFrame, path: str) -> None:
     """Unpartitioned Parquet copy for a serving application, replacing the folder."""
     df.write.mode("overwrite").parquet(path)

@@ -37,3 +37,37 @@ def test_refresh_twice_gives_the_same_table_and_leaves_other_dates(spark, small)
     august = refresh.run_refresh_quotes(spark, small, dt.date(2023, 8, 1), dt.date(2023, 8, 3), silver_path=silver)
     in_july = august.where("dt_referencia <= DATE'2023-07-31'").collect()
     assert sorted(map(tuple, in_july), key=repr) == sorted(map(tuple, first), key=repr)
+
+
+def test_second_image_look_up_asks_only_for_products_still_missing(spark, small):
+    from pricelake.session import new_work_dir
+
+    cache_path = new_work_dir(spark, "image-cache-test")
+    enrich.seed_cache(spark, small, cache_path)
+    first = {r["cd_produto"]: r["outcome"] for r in enrich.run_look_up_images(spark, small, cache_path).collect()}
+    stored = enrich.read_cache(spark, cache_path).count()
+    second = {r["cd_produto"]: r["outcome"] for r in enrich.run_look_up_images(spark, small, cache_path).collect()}
+    assert "IMAGE" in first.values()
+    assert second == {product: outcome for product, outcome in first.items() if outcome != "IMAGE"}
+    assert enrich.read_cache(spark, cache_path).count() == stored
+
+
+def test_ordered_export_holds_every_row_at_its_place(spark, small, odd):
+    from pricelake.plans import gold
+
+    def key(value):
+        return (value is not None, value)
+
+    for folder in (small, odd):
+        rows = publish.run_export_ordered_tables(spark, folder).collect()
+        for name in ("current_prices", "product_dimension", "store_dimension"):
+            placed = sorted((r for r in rows if r["table_name"] == name), key=lambda r: r["position"])
+            assert [r["position"] for r in placed] == list(range(1, len(placed) + 1))
+            expected = getattr(gold, name)(spark, folder).collect()
+            if name == "current_prices":
+                columns = ["dt_ultima_atualizacao", "nm_rede", "nm_bairro", "cd_produto"]
+                expected.sort(key=lambda r: (-r["dt_ultima_atualizacao"].toordinal(), *(key(r[c]) for c in columns[1:])))
+            else:
+                columns = ["nm_produto", "cd_produto"] if name == "product_dimension" else ["nm_rede", "nm_bairro", "nm_endereco_logradouro", "nm_endereco_numero"]
+                expected.sort(key=lambda r: tuple(key(r[c]) for c in columns))
+            assert [tuple(r[c] for c in columns) for r in placed] == [tuple(r[c] for c in columns) for r in expected]

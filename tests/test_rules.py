@@ -298,23 +298,36 @@ def test_first_usable_image(spark):
 
 
 def test_lookup_retries_on_executors(spark):
-    calls = {"PRODUTO A": [(503, None), (200, '{"images": [{"thumbnailUrl": "x"}]}')], "PRODUTO B": [(404, "no")]}
+    # A made-up search service: its answers to each query, by attempt.
+    answers = {"PRODUTO A": [(503, None), (200, '{"images": [{"thumbnailUrl": "x"}]}')], "PRODUTO B": [(404, "no")]}
 
-    def fetch(query):
-        # Made-up search service: answers from a script, per query and attempt.
-        import itertools
-
-        script = calls[query]
-        fetch.counter = getattr(fetch, "counter", {})
-        n = fetch.counter.get(query, 0)
-        fetch.counter[query] = n + 1
-        return next(itertools.islice(itertools.cycle(script), n, None))
+    def fetch(query, attempt):
+        return answers[query][attempt - 1]
 
     candidates = spark.createDataFrame([(1, "PRODUTO A"), (2, "PRODUTO B")], "cd_produto bigint, query string")
     attempts = enrich.lookup_rows(candidates, fetch, retries=3, partitions=1, backoff_factor=0.0).collect()
     assert sorted((r["cd_produto"], r["attempt"], r["http_status"]) for r in attempts) == [(1, 1, 503), (1, 2, 200), (2, 1, 404)]
 
 
+def test_outcomes_of_image_look_ups(spark):
+    candidates = spark.createDataFrame([(i, f"p{i}") for i in range(1, 7)], "cd_produto bigint, query string")
+    image = '{"images": [{"thumbnailUrl": "x"}]}'
+    # Made-up responses; product 1 needs a second request, 2 has no image, 3 never recovers,
+    # 4 is refused, 5 has no answer at all, and the answer to 6 comes after an unanswered request.
+    responses = [(1, 1, 429, None), (1, 2, 200, image), (1, 2, 200, image), (2, 1, 200, "{}"), (4, 1, 403, image), (6, 2, 200, image)]
+    responses += [(3, n, 500, None) for n in range(1, 5)] + [(3, 5, 200, image)]
+    asked = enrich.with_captured_answers(candidates, spark.createDataFrame(responses, enrich.RESPONSE_SCHEMA))
+    attempts = enrich.lookup_rows(asked, enrich.replay, backoff_factor=0.0, request="answers")
+    assert sorted(map(tuple, enrich.lookup_outcomes(candidates, attempts).collect())) == [
+        (1, "p1", 2, 200, "IMAGE", "x"),
+        (2, "p2", 1, 200, "NO_IMAGE", None),
+        (3, "p3", 4, 500, "FAILED", None),
+        (4, "p4", 1, 403, "FAILED", None),
+        (5, "p5", 4, None, "FAILED", None),
+        (6, "p6", 2, 200, "IMAGE", "x"),
+    ]
+
+
 @pytest.mark.parametrize("name", ["conform_daily", "current_prices"])
 def test_plan_shapes(spark, small, name):
     from pricelake.plans import gold, silver
