@@ -2,14 +2,16 @@
 
 Three patterns mark secrets that announce themselves. Long unbroken strings that no
 pattern covers are scored by two first-order Markov models over characters, one of
-random strings and one of ordinary identifiers; a string whose log-likelihood ratio is
-high enough is reported as well. Everything runs as SQL functions.
+random strings and one of identifiers joined from the corpus's frequent words; a string
+whose log-likelihood ratio is as high as a random one's is reported as well. Everything
+runs as SQL functions.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from statistics import fmean, pstdev
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,20 @@ LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 ADDED_KIND = "random"
 CODES = 128
 SMOOTHING = 0.5
-LEAST_RATIO = 12.0
+# A string may score so many standard deviations less than random ones of its length.
+DEVIATIONS = 2.33
 SEED_STRINGS = 2000
+FREQUENT_WORDS = 2000
+BASE_64 = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Parts of identifiers, for texts that have few words of their own.
+COMMON_WORDS = """
+get set is has not new old all any add use for from with the and this that name names user users value values key list
+map type types data date time file files path text line lines word count size index id number order price default config
+option options test check error message request response server client service session cache table column row query
+string array object class function method return result start stop begin end read write open close load save create
+update delete remove find search send first last next min max total general international information der die das und
+ist nicht mit von ein eine auf les des est une pour que pas dans los las del una por para con como
+""".split()
 
 SPAN = "array<struct<start:int,kind:int,stop:int,body:string>>"
 
@@ -77,11 +91,39 @@ def _steps(body: Column) -> Column:
 
 
 def random_samples(spark: SparkSession, count: int = SEED_STRINGS) -> DataFrame:
-    """Strings known to be random: digests of the numbers below ``count``, in base 64 and base 16."""
+    """Strings known to be random: digests of the numbers below ``count``, in base 64, in one case too, and base 16."""
     digest = F.sha2(F.col("id").cast("string"), 256)
-    return spark.range(count).select(
-        F.when(F.col("id") % 2 == 0, F.base64(F.unhex(digest))).otherwise(digest).alias("body"), F.lit(True).alias("secret")
+    body = F.base64(F.unhex(digest))
+    styles = F.array(body, digest, F.upper(body), F.lower(body), body)
+    return spark.range(count).select(F.get(styles, (F.col("id") % 5).cast("int")).alias("body"), F.lit(True).alias("secret"))
+
+
+def frequent_words(documents: DataFrame, count: int = FREQUENT_WORDS) -> list[str]:
+    """The words of 2 to 12 letters that most texts use, in lower case.
+
+    They are too short to be part of the strings that the models judge.
+    """
+    words = F.array_distinct(F.split(F.lower("text"), r"[\s.,;:!?()\"']+"))
+    each = documents.select(F.explode(words).alias("word")).where(F.col("word").rlike("^[a-z]{2,12}$"))
+    return [row["word"] for row in each.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).collect()]
+
+
+def ordinary_samples(spark: SparkSession, words: list[str], count: int = SEED_STRINGS) -> DataFrame:
+    """Strings known to be ordinary: ``words`` joined as names and paths are, numbers, and rules of one character."""
+    names = F.split(F.lit(" ".join(words)), " ")
+
+    def draw(n: int, below: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(n)), F.lit(below)).cast("int")
+
+    a, b, c = (F.get(names, draw(n, len(words))) for n in range(3))
+    number = F.concat_ws("-", a, 1990 + draw(3, 40), draw(4, 10**9))
+    rule = F.repeat(F.substring(F.lit("-=_+/xX0"), draw(5, 8) + 1, F.lit(1)), F.lit(24))
+    styles = F.array(
+        F.concat(a, b, c), F.concat_ws("_", a, b, c), F.concat_ws("-", a, b, c), F.concat_ws("/", F.initcap(a), F.initcap(b), F.initcap(c)),
+        F.upper(F.concat_ws("_", a, b, c)), F.concat(F.initcap(a), F.initcap(b), F.initcap(c)), F.concat(a, F.initcap(b), F.lit("="), c, F.initcap(b)),
+        F.concat_ws("/", number, rule),
     )
+    return spark.range(count).select(F.get(styles, (F.col("id") % 8).cast("int")).alias("body"), F.lit(False).alias("secret"))
 
 
 def train_ratio(samples: DataFrame) -> list[float]:
@@ -103,13 +145,20 @@ def train_ratio(samples: DataFrame) -> list[float]:
     return [log_p(True, step) - log_p(False, step) for step in range(CODES * CODES)]
 
 
-def find_secrets(documents: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def random_score(ratio: list[float]) -> tuple[float, float]:
+    """Mean and standard deviation of ``ratio`` over the character pairs of random base 64."""
+    pairs = [ratio[a * CODES + b] for a in BASE_64 for b in BASE_64]
+    return fmean(pairs), pstdev(pairs)
+
+
+def find_secrets(documents: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """All secrets in every text, as spans of code points (end exclusive).
 
     Pattern spans are leftmost and do not overlap within a kind. The models add strings
     of 20 or more characters that touch no pattern span and whose summed log-likelihood
-    ratio is at least ``least_ratio``. They are trained on the given documents' long
-    strings, labelled by whether a pattern covers them, and on ``random_samples``.
+    ratio is at most ``deviations`` standard deviations below that of random strings of
+    their length. They are trained on ``random_samples`` and ``ordinary_samples``, never
+    on the strings they judge, so a secret is found however often it is repeated.
     Returns for every row ``doc_id``, ``base`` and ``added`` (arrays of ``start``,
     ``kind``, ``stop``, ``body``; ``kind`` numbers ``PATTERNS`` and then the added kind).
     A null text counts as empty and has no spans; repeated rows are each reported.
@@ -131,13 +180,15 @@ def find_secrets(documents: DataFrame, least_ratio: float = LEAST_RATIO) -> Data
         ),
         "secret-spans",
     )
-    labelled = found.select("base", F.explode("strings").alias("one")).select(F.col("one.body").alias("body"), _overlaps(F.col("base"), F.col("one")).alias("secret"))
-    ratio = train_ratio(labelled.unionByName(random_samples(documents.sparkSession)))
+    spark = documents.sparkSession
+    ratio = train_ratio(random_samples(spark).unionByName(ordinary_samples(spark, COMMON_WORDS + frequent_words(documents))))
+    mean, deviation = random_score(ratio)
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratio)), ",").cast("array<double>")
 
     def is_random(one: Column) -> Column:
         score = F.aggregate(_steps(one["body"]), F.lit(0.0), lambda total, step: total + F.get(table, step))
-        return (score >= least_ratio) & ~_overlaps(F.col("base"), one)
+        steps = F.length(one["body"]) - 1
+        return (score >= steps * mean - F.sqrt(steps) * deviation * deviations) & ~_overlaps(F.col("base"), one)
 
     return found.select("doc_id", "base", F.filter("strings", is_random).alias("added"))
 

@@ -126,6 +126,19 @@ def test_markov_models_tell_random_strings_from_identifiers(spark):
     assert score("Zk3vQ9bT7pLw2XcR8mNf5HjD1sGy4uEa") > 0 > score("get_user_name_international")
 
 
+@pytest.mark.parametrize("copies, length", [(1, 40), (300, 40), (1, 24)])
+def test_unannounced_secrets_are_found_however_often_they_occur(spark, copies, length):
+    # Random strings made up for this test.
+    draw = random.Random(8)
+    planted = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=length)) for _ in range(20)]
+    plain = ["the configuration of internationalisierungsbeauftragter", "call get_user_name_from_session_cache now", "-" * 60, "see docs/general/user-options-2024", None]
+    texts = [f"we use {secret} here" for secret in planted for _ in range(copies)] + plain
+    rows = secret_scan.find_secrets(frame(spark, texts)).collect()
+    found = {s["body"] for r in rows for s in r["added"]}
+    assert len(found & set(planted)) >= 19
+    assert found <= set(planted)
+
+
 def test_contained_items(spark):
     words = [f"w{i}" for i in range(3000)]
     item = " ".join(words[100:140])
