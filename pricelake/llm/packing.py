@@ -1,9 +1,10 @@
 """Packing token sequences by hierarchical best fit.
 
-Every task packs the pieces of its own documents by best fit. Nearly full bins are
-final. Underfull ones become the items of the next round, in which the leftovers of
-several tasks meet, and so on up a tree. Documents are not shuffled: only bins that
-another task may still fill travel on.
+Documents are encoded where they lie. Only the lengths and checksums of their pieces are
+then dealt evenly over the tasks, so that each has long and short ones to combine, however
+the texts were stored. Every task packs its pieces by best fit. Nearly full bins are final.
+Underfull ones become the items of the next round, in which the leftovers of several tasks
+meet, and so on up a tree.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 NEARLY_FULL = 0.995
 BLOCK_PIECES = 200_000
+TASK_PIECES = 20_000
+MOST_TASKS = 20_000
 MERGED_TASKS = 16
 REMEMBERED_WORDS = 1_000_000
 
 PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+PIECE_SQL = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 BIN = pa.schema([("filled", pa.int32()), ("final", pa.bool_()), ("task", pa.int32()), ("pieces", pa.list_(PIECE))])
 BIN_SQL = "filled int, final boolean, task int, pieces array<struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
@@ -129,17 +133,28 @@ def _bins(items: list[tuple[int, list]], task: int, capacity: int, last: bool, s
     )
 
 
-def _packed_texts(name: str, capacity: int, spare: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoded_pieces(name: str, capacity: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, items = _encoder(name), TaskContext.get().partitionId(), []
+        encoder = _encoder(name)
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
+            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encoder.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    row = {"doc_id": doc_id, "piece": piece, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                    items.append((row["length"], [row]))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            columns = zip(*rows) if rows else [()] * len(PIECE)
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, PIECE)], schema=pa.schema(list(PIECE)))
+
+    return run
+
+
+def _packed_pieces(capacity: int, spare: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, items = TaskContext.get().partitionId(), []
+        for batch in batches:
+            items += [(row["length"], [row]) for row in batch.to_pylist()]
             if len(items) >= BLOCK_PIECES:
                 yield _bins(items, task, capacity, False, spare)
                 items = []
@@ -172,7 +187,10 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = CAPACI
     spark = documents.sparkSession
     spark.sparkContext.addFile(vocabulary)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    rounds = [staged(texts.mapInArrow(_packed_texts(os.path.basename(vocabulary), capacity, spare), BIN_SQL), "packed-bins")]
+    pieces = staged(texts.mapInArrow(_encoded_pieces(os.path.basename(vocabulary), capacity), PIECE_SQL), "pieces")
+    # Dealt by their place in the stored table, so that equal rows are spread as well.
+    dealt = pieces.withColumn("deal", F.xxhash64(F.monotonically_increasing_id())).repartition(min(MOST_TASKS, pieces.count() // TASK_PIECES + 1), "deal")
+    rounds = [staged(dealt.drop("deal").mapInArrow(_packed_pieces(capacity, spare), BIN_SQL), "packed-bins")]
     while True:
         underfull = rounds[-1].where("not final")
         tasks = (underfull.agg(F.max("task")).first()[0] or 0) // MERGED_TASKS + 1

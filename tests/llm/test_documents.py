@@ -181,6 +181,15 @@ def test_packed_pieces_hold_all_tokens(spark, texts):
     assert sum(sorted(sequences.values())[:2]) > 256  # no two sequences could have been one
 
 
+def test_texts_stored_by_length_are_packed_together(spark):
+    draw = random.Random(6)
+    long, short = [draw.randint(140, 180) for _ in range(600)], [draw.randint(20, 110) for _ in range(1200)]
+    parts = [frame(spark, ["the " * n for n in lengths], range(at, at + len(lengths))).coalesce(2) for at, lengths in ((0, long), (600, short))]
+    rows = packing.pack_documents(parts[0].union(parts[1]), os.path.join(VOCABULARIES, "word_bpe_49k.json"), capacity=256, spare=8).collect()
+    assert len(rows) == 1800
+    assert len({r["sequence_id"] for r in rows}) < 1.03 * sum(r["length"] for r in rows) / 256
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
