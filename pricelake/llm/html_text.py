@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -47,12 +48,14 @@ LABELLED_BLOCKS = [
     (110, 0.0, 90, 0.0, 65, 0.0, 0, 1, 0), (85, 0.0, 4, 0.0, 95, 0.0, 1, 1, 0),
 ]
 
-# Elements whose content is never text of the page, to their end.
-_SKIPPED = r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+# What runs to the end of the page where its end is missing.
+_SKIPPED = r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
 _TAG = r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
 MARKUP = re.compile(rf"{_SKIPPED}|{_TAG}|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = frozenset("div section article main nav header footer aside form ul ol dl table figure dialog details blockquote".split())
+# Elements whose content is never text of the page, if they have an end tag.
+HIDDEN = frozenset("title noscript template svg iframe select button".split())
 SURROUNDINGS = frozenset("nav footer aside form dialog".split())
 ARTICLES = frozenset(("article", "main"))
 NAMED = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
@@ -72,6 +75,32 @@ class Block(NamedTuple):
     in_surroundings: int
 
 
+def hidden_parts(marks: list[re.Match]) -> dict[int, int]:
+    """The last mark of every hidden element, by its first.
+
+    An element without an end tag, or whose holder ends before it, hides nothing.
+    """
+    parts: dict[int, int] = {}
+    held: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+    for i, mark in enumerate(marks):
+        name = (mark.group(3) or "").lower()
+        if name not in HIDDEN and name not in HOLDERS:
+            continue
+        if not mark.group(2):
+            if not (name == "svg" and mark.group(4).endswith("/")):
+                held.append((name, i))
+                count[name] += 1
+        elif count[name]:
+            last = ""
+            while last != name:
+                last, first = held.pop()
+                count[last] -= 1
+            if name in HIDDEN:
+                parts[first] = i
+    return parts
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without markup; empty blocks are left out."""
     blocks: list[Block] = []
@@ -91,10 +120,16 @@ def text_blocks(page: str) -> list[Block]:
         parts, linked_words = [], 0
 
     at = 0
-    for mark in MARKUP.finditer(page):
+    marks = list(MARKUP.finditer(page))
+    hidden = hidden_parts(marks)
+    for i, mark in enumerate(marks):
+        if mark.start() < at:
+            continue
         if mark.start() > at:
             parts.append(page[at : mark.start()])
-        at = mark.end()
+        at = marks[hidden.get(i, i)].end()
+        if i in hidden:
+            continue
         closing, name, attributes = mark.group(2), mark.group(3), mark.group(4)
         if name is None:
             continue

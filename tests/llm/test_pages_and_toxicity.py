@@ -54,6 +54,14 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in got}[2] == ""
 
 
+def test_elements_without_an_end_tag_hide_no_text():
+    assert html_text.main_text("<head><title>T</title><body><article><p>Main text") == "Main text"
+    for name in ("button", "select", "svg"):
+        page = f"<article><p>First paragraph of the text.<{name}>Share<p>Second paragraph of the text.</article><{name}>Other</{name}>"
+        assert "Second paragraph of the text." in html_text.main_text(page)
+        assert "Other" not in html_text.main_text(page)
+
+
 def test_network_gradients():
     draw = np.random.default_rng(0)
     network = toxicity.WindowNetwork(hidden=3)
