@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags. Each block is described by how many
 words it and its neighbours have, how much of them is linked, and whether it stands in
-an article or in an element that pages use for their surroundings. A decision tree,
+an article or in an element that pages use for their surroundings, and whether it is a
+heading. A decision tree,
 grown from a short table of labelled blocks, keeps or drops each block.
 """
 
@@ -19,33 +20,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "in_article", "in_surroundings")
+FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "in_article", "in_surroundings", "heading")
 
-# Labelled blocks: the eight features in order, then 1 for main text. Linked is a share of words.
+# Labelled blocks: the nine features in order, then 1 for main text. Linked is a share of words.
 LABELLED_BLOCKS = [
     # Paragraphs and headings of an article
-    (60, 0.0, 45, 0.0, 80, 0.0, 1, 0, 1), (35, 0.1, 9, 0.0, 52, 0.0, 1, 0, 1), (9, 0.0, 6, 0.0, 70, 0.0, 1, 0, 1),
-    (1, 0.0, 40, 0.0, 30, 0.0, 1, 0, 1), (3, 0.0, 2, 1.0, 1, 0.0, 1, 0, 1), (120, 0.0, 70, 0.0, 8, 0.0, 1, 0, 1),
-    (14, 0.4, 50, 0.0, 33, 0.0, 1, 0, 1), (8, 0.0, 8, 0.0, 0, 0.0, 1, 0, 1), (2, 0.0, 0, 0.0, 5, 0.0, 1, 0, 1),
-    (4, 0.0, 61, 0.0, 2, 1.0, 1, 0, 1), (7, 0.0, 1, 1.0, 3, 1.0, 1, 0, 1), (13, 0.0, 2, 1.0, 1, 1.0, 1, 0, 1),
-    (2, 0.0, 5, 1.0, 6, 1.0, 1, 0, 1), (10, 0.3, 7, 1.0, 44, 0.0, 1, 0, 1),
-    # The same on pages that don't mark their article
-    (55, 0.0, 12, 0.0, 61, 0.0, 0, 0, 1), (28, 0.1, 64, 0.0, 40, 0.1, 0, 0, 1), (90, 0.0, 2, 1.0, 44, 0.0, 0, 0, 1),
-    (6, 0.0, 38, 0.0, 47, 0.0, 0, 0, 1), (17, 0.0, 25, 0.0, 3, 1.0, 0, 0, 1), (7, 0.0, 3, 1.0, 58, 0.0, 0, 0, 1),
-    (22, 0.2, 30, 0.0, 26, 0.0, 0, 0, 1), (12, 0.0, 21, 0.0, 35, 0.0, 0, 0, 1), (16, 0.0, 15, 0.0, 2, 0.0, 0, 0, 1),
-    (13, 0.0, 3, 0.0, 4, 1.0, 0, 0, 1), (48, 0.0, 1, 1.0, 3, 1.0, 0, 0, 1), (31, 0.1, 2, 0.0, 2, 0.0, 0, 0, 1),
-    (3, 0.0, 16, 0.0, 12, 0.0, 0, 0, 1), (2, 0.0, 18, 0.0, 2, 0.0, 0, 0, 1), (5, 0.0, 42, 0.0, 1, 0.0, 0, 0, 1),
-    (4, 0.0, 29, 0.0, 2, 1.0, 0, 0, 1), (1, 0.0, 14, 0.0, 3, 0.0, 0, 0, 1),
+    (60, 0.0, 45, 0.0, 80, 0.0, 1, 0, 0, 1), (35, 0.1, 9, 0.0, 52, 0.0, 1, 0, 0, 1), (9, 0.0, 6, 0.0, 70, 0.0, 1, 0, 0, 1),
+    (1, 0.0, 40, 0.0, 30, 0.0, 1, 0, 0, 1), (3, 0.0, 2, 1.0, 1, 0.0, 1, 0, 0, 1), (120, 0.0, 70, 0.0, 8, 0.0, 1, 0, 0, 1),
+    (14, 0.4, 50, 0.0, 33, 0.0, 1, 0, 0, 1), (8, 0.0, 8, 0.0, 0, 0.0, 1, 0, 0, 1), (2, 0.0, 0, 0.0, 5, 0.0, 1, 0, 0, 1),
+    (4, 0.0, 61, 0.0, 2, 1.0, 1, 0, 0, 1), (7, 0.0, 1, 1.0, 3, 1.0, 1, 0, 0, 1), (13, 0.0, 2, 1.0, 1, 1.0, 1, 0, 0, 1),
+    (2, 0.0, 5, 1.0, 6, 1.0, 1, 0, 0, 1), (10, 0.3, 7, 1.0, 44, 0.0, 1, 0, 0, 1),
+    # Headings of an article that link to its page, and single linked lines between its paragraphs
+    (5, 1.0, 0, 0.0, 40, 0.0, 1, 0, 1, 1), (7, 1.0, 1, 1.0, 30, 0.0, 1, 0, 1, 1), (9, 1.0, 3, 1.0, 4, 0.0, 1, 0, 1, 1), (2, 1.0, 50, 0.0, 35, 0.1, 1, 0, 1, 1),
+    (6, 1.0, 2, 1.0, 3, 1.0, 1, 0, 1, 1), (12, 1.0, 6, 0.0, 70, 0.0, 1, 0, 1, 1),
+    (6, 1.0, 2, 1.0, 2, 0.0, 1, 0, 1, 1), (5, 1.0, 1, 1.0, 1, 0.0, 1, 0, 1, 1), (7, 1.0, 0, 0.0, 2, 1.0, 1, 0, 1, 1), (4, 1.0, 3, 1.0, 1, 1.0, 1, 0, 1, 1),
+    (4, 1.0, 55, 0.0, 38, 0.0, 1, 0, 0, 1), (6, 1.0, 28, 0.0, 44, 0.0, 1, 0, 0, 1), (9, 1.0, 70, 0.0, 12, 0.0, 1, 0, 0, 1), (3, 1.0, 15, 0.1, 60, 0.0, 1, 0, 0, 1),
+    (5, 1.0, 8, 0.0, 6, 0.0, 1, 0, 0, 1), (7, 1.0, 12, 0.0, 20, 0.0, 1, 0, 0, 1), (3, 1.0, 40, 0.0, 9, 0.0, 1, 0, 0, 1), (11, 1.0, 5, 0.0, 90, 0.0, 1, 0, 0, 1),
+    # Paragraphs on pages that don't mark their article
+    (55, 0.0, 12, 0.0, 61, 0.0, 0, 0, 0, 1), (28, 0.1, 64, 0.0, 40, 0.1, 0, 0, 0, 1), (90, 0.0, 2, 1.0, 44, 0.0, 0, 0, 0, 1),
+    (6, 0.0, 38, 0.0, 47, 0.0, 0, 0, 0, 1), (17, 0.0, 25, 0.0, 3, 1.0, 0, 0, 0, 1), (7, 0.0, 3, 1.0, 58, 0.0, 0, 0, 0, 1),
+    (22, 0.2, 30, 0.0, 26, 0.0, 0, 0, 0, 1), (12, 0.0, 21, 0.0, 35, 0.0, 0, 0, 0, 1), (16, 0.0, 15, 0.0, 2, 0.0, 0, 0, 0, 1),
+    (13, 0.0, 3, 0.0, 4, 1.0, 0, 0, 0, 1), (48, 0.0, 1, 1.0, 3, 1.0, 0, 0, 0, 1), (31, 0.1, 2, 0.0, 2, 0.0, 0, 0, 0, 1),
+    (3, 0.0, 16, 0.0, 12, 0.0, 0, 0, 0, 1), (2, 0.0, 18, 0.0, 2, 0.0, 0, 0, 0, 1), (5, 0.0, 42, 0.0, 1, 0.0, 0, 0, 0, 1),
+    (4, 0.0, 29, 0.0, 2, 1.0, 0, 0, 0, 1), (1, 0.0, 14, 0.0, 3, 0.0, 0, 0, 0, 1),
     # Link lists and short notes between them
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 4, 1.0, 0, 0, 0), (5, 1.0, 40, 0.0, 3, 1.0, 0, 0, 0),
-    (12, 0.9, 6, 1.0, 9, 1.0, 0, 0, 0), (2, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0),
-    (4, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0), (30, 0.8, 22, 0.0, 18, 0.7, 0, 0, 0), (5, 0.0, 3, 0.0, 4, 0.0, 0, 0, 0),
-    (3, 1.0, 50, 0.0, 2, 1.0, 1, 0, 0), (2, 1.0, 2, 1.0, 2, 1.0, 1, 0, 0), (6, 1.0, 33, 0.0, 5, 1.0, 1, 0, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0), (3, 1.0, 2, 1.0, 4, 1.0, 0, 0, 0, 0), (5, 1.0, 40, 0.0, 3, 1.0, 0, 0, 0, 0),
+    (12, 0.9, 6, 1.0, 9, 1.0, 0, 0, 0, 0), (2, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0, 0), (6, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0),
+    (4, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0, 0), (30, 0.8, 22, 0.0, 18, 0.7, 0, 0, 0, 0), (5, 0.0, 3, 0.0, 4, 0.0, 0, 0, 0, 0),
+    (3, 1.0, 50, 0.0, 2, 1.0, 1, 0, 0, 0), (2, 1.0, 2, 1.0, 2, 1.0, 1, 0, 0, 0), (6, 1.0, 33, 0.0, 5, 1.0, 1, 0, 0, 0),
+    # Last links of such lists, and single ones on pages that don't mark their article
+    (3, 1.0, 2, 1.0, 40, 0.0, 0, 0, 0, 0), (5, 1.0, 4, 1.0, 0, 0.0, 0, 0, 0, 0), (1, 1.0, 1, 1.0, 9, 0.0, 0, 0, 0, 0), (4, 1.0, 0, 0.0, 50, 0.0, 0, 0, 0, 0),
+    (3, 1.0, 20, 0.0, 15, 0.0, 0, 0, 0, 0), (8, 1.0, 7, 1.0, 62, 0.0, 0, 0, 0, 0), (2, 1.0, 33, 0.0, 0, 0.0, 0, 0, 0, 0),
+    (4, 1.0, 3, 1.0, 45, 0.0, 1, 0, 0, 0), (2, 1.0, 5, 1.0, 30, 0.0, 1, 0, 0, 0), (7, 1.0, 9, 1.0, 3, 0.0, 1, 0, 0, 0),
+    (4, 1.0, 2, 1.0, 80, 0.0, 1, 0, 0, 0), (3, 1.0, 75, 0.0, 2, 1.0, 1, 0, 0, 0), (5, 1.0, 70, 0.0, 55, 0.0, 0, 0, 0, 0), (9, 1.0, 60, 0.0, 95, 0.0, 0, 0, 0, 0),
+    # Linked headings of teasers
+    (5, 1.0, 2, 1.0, 12, 0.0, 0, 0, 1, 0), (6, 1.0, 14, 0.0, 3, 1.0, 0, 0, 1, 0), (4, 1.0, 0, 0.0, 9, 0.0, 0, 0, 1, 0), (8, 1.0, 18, 0.0, 20, 0.0, 0, 0, 1, 0),
     # Menus, headers, footers, side columns, notices, adverts, forms, comments
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (9, 0.0, 1, 1.0, 10, 0.0, 0, 1, 0), (25, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0),
-    (40, 0.0, 30, 0.0, 35, 0.0, 0, 1, 0), (70, 0.0, 12, 0.0, 5, 0.5, 0, 1, 0), (6, 0.0, 44, 0.0, 51, 0.0, 0, 1, 0),
-    (18, 0.1, 72, 0.0, 80, 0.0, 1, 1, 0), (33, 0.0, 21, 0.0, 40, 0.0, 1, 1, 0), (3, 0.0, 28, 0.0, 19, 0.0, 1, 1, 0),
-    (110, 0.0, 90, 0.0, 65, 0.0, 0, 1, 0), (85, 0.0, 4, 0.0, 95, 0.0, 1, 1, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0, 0), (9, 0.0, 1, 1.0, 10, 0.0, 0, 1, 0, 0), (25, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0, 0),
+    (40, 0.0, 30, 0.0, 35, 0.0, 0, 1, 0, 0), (70, 0.0, 12, 0.0, 5, 0.5, 0, 1, 0, 0), (6, 0.0, 44, 0.0, 51, 0.0, 0, 1, 0, 0),
+    (18, 0.1, 72, 0.0, 80, 0.0, 1, 1, 0, 0), (33, 0.0, 21, 0.0, 40, 0.0, 1, 1, 0, 0), (3, 0.0, 28, 0.0, 19, 0.0, 1, 1, 0, 0),
+    (110, 0.0, 90, 0.0, 65, 0.0, 0, 1, 0, 0), (85, 0.0, 4, 0.0, 95, 0.0, 1, 1, 0, 0),
 ]
 
 # What runs to the end of the page where its end is missing.
@@ -53,6 +67,7 @@ _SKIPPED = r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z
 _TAG = r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
 MARKUP = re.compile(rf"{_SKIPPED}|{_TAG}|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HOLDERS = frozenset("div section article main nav header footer aside form ul ol dl table figure dialog details blockquote".split())
 # Elements whose content is never text of the page, if they have an end tag.
 HIDDEN = frozenset("title noscript template svg iframe select button".split())
@@ -73,6 +88,7 @@ class Block(NamedTuple):
     linked: float
     in_article: int
     in_surroundings: int
+    heading: int
 
 
 def hidden_parts(marks: list[re.Match]) -> dict[int, int]:
@@ -106,7 +122,7 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     held: list[tuple[str, int, int]] = []  # open elements: name, in an article, in surroundings
-    in_article = in_surroundings = linked_words = 0
+    in_article = in_surroundings = linked_words = heading = 0
     link_from = -1
 
     def end() -> None:
@@ -116,7 +132,7 @@ def text_blocks(page: str) -> list[Block]:
             link_from = 0
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(1.0, linked_words / len(words)), in_article, in_surroundings))
+            blocks.append(Block(" ".join(words), len(words), min(1.0, linked_words / len(words)), in_article, in_surroundings, heading))
         parts, linked_words = [], 0
 
     at = 0
@@ -142,6 +158,7 @@ def text_blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif name not in INLINE:
             end()
+            heading = int(name in HEADINGS and not closing)
             if name in HOLDERS:
                 if not closing:
                     held.append((name, in_article, in_surroundings))
@@ -164,7 +181,7 @@ def text_blocks(page: str) -> list[Block]:
 def _features(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
     around = [(0, 0.0), *((b.words, b.linked) for b in blocks), (0, 0.0)]
     for i, block in enumerate(blocks):
-        yield (block.words, block.linked, *around[i], *around[i + 2], block.in_article, block.in_surroundings)
+        yield (block.words, block.linked, *around[i], *around[i + 2], block.in_article, block.in_surroundings, block.heading)
 
 
 class Node(NamedTuple):

@@ -62,6 +62,15 @@ def test_elements_without_an_end_tag_hide_no_text():
         assert "Other" not in html_text.main_text(page)
 
 
+def test_linked_headings_and_lines_of_an_article_are_kept():
+    words = "Several words of the article stand here. " * 4
+    page = f"""<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul><article><h1><a href="/p">Linked headline</a></h1><p>{words}
+    <p><a href="/s">Read the source</a><p>{words}<ul><li><a href="/1">One more story</a><li><a href="/2">Another story</a></ul></article>"""
+    assert html_text.main_text(page).split("\n\n") == ["Linked headline", words.strip(), "Read the source", words.strip()]
+    dated = f'<nav><a href="/">Home</a></nav><article><h2><a href="/p">Linked headline</a></h2><div>5 May</div><p>{words}</article>'
+    assert html_text.main_text(dated).startswith("Linked headline")
+
+
 def test_network_gradients():
     draw = np.random.default_rng(0)
     network = toxicity.WindowNetwork(hidden=3)
