@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import bpe_counts, decontamination, exact_dedup, html_text, near_dedup, packing, secret_scan, sharding, toxicity, warc
+from pricelake.llm import bpe_counts, decontamination, exact_dedup, html_text, language_id, near_dedup, packing, ranked_search, secret_scan, sharding, toxicity, warc
 from pricelake.session import new_work_dir
 from pricelake.sources.tables import read_table
 
@@ -83,3 +83,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model trained on those that aren't held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    return language_id.languages(documents, language_id.train_on(documents))
