@@ -17,6 +17,8 @@ from pricelake.llm.staging import staged
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 FIRST_RUN_BYTES = 64
 RUN_GROWTH = 16
+# Size of the table that tells which texts may share their length and beginning with others.
+TABLE_BITS = 1 << 25
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
             F.sha2("body", 256).alias("text_sha256"),
             F.substring("body", 1, FIRST_RUN_BYTES).alias("head"),
             "body",
-        ),
+        ).withColumn("place", F.pmod(F.xxhash64("n_bytes", "head"), F.lit(TABLE_BITS))),
         "radix-texts",
     )
     members = _equal_groups(rows)
@@ -66,19 +68,34 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 def _equal_groups(rows: DataFrame) -> DataFrame:
     """``row_id``, ``doc_id``, ``n_chars`` and ``group_id`` of every row whose text occurs more than once."""
     small = ["row_id", "doc_id", "n_chars", "n_bytes"]
-    longest = rows.agg(F.max("n_bytes")).first()[0] or 0
-    open_groups = _split(rows.select(*small, F.col("n_bytes").cast("long").alias("group_id"), F.col("head").alias("run")), small)
+    first = rows.select(*small, "place", F.col("n_bytes").cast("long").alias("group_id"), F.col("head").alias("run"))
+    open_groups = _split(first, [*small, "place"])
+    ended = open_groups.where(F.col("n_bytes") <= FIRST_RUN_BYTES)
+    open_groups = open_groups.where(F.col("n_bytes") > FIRST_RUN_BYTES)
+    texts = staged(_may_be_open(rows, open_groups).select("row_id", "n_bytes", "body"), "radix-open-texts")
+    longest = texts.agg(F.max("n_bytes")).first()[0] or 0
     seen, run = FIRST_RUN_BYTES, FIRST_RUN_BYTES * RUN_GROWTH
-    ended = open_groups.where(F.col("n_bytes") <= seen)
     while seen < longest:
-        runs = rows.where(F.col("n_bytes") > seen).select("row_id", F.expr(f"substring(body, {seen + 1}, {run})").alias("run"))
-        longer = open_groups.where(F.col("n_bytes") > seen).join(runs, "row_id")
-        open_groups = _split(longer, small)
+        runs = texts.where(F.col("n_bytes") > seen).select("row_id", F.expr(f"substring(body, {seen + 1}, {run})").alias("run"))
+        open_groups = _split(open_groups.join(runs, "row_id"), small)
         seen, run = seen + run, run * RUN_GROWTH
-        ended = ended.unionByName(open_groups.where(F.col("n_bytes") <= seen))
+        ended = ended.unionByName(open_groups.where(F.col("n_bytes") <= seen), allowMissingColumns=True)
+        open_groups = open_groups.where(F.col("n_bytes") > seen)
     return ended.select("row_id", "doc_id", "n_chars", "group_id")
 
 
+def _may_be_open(rows: DataFrame, open_groups: DataFrame) -> DataFrame:
+    """The longer texts without most of those that stand alone, which then are never shuffled.
+
+    Each open group sets one bit of a table of fixed size. Groups that share a bit let
+    some texts too many pass, which costs volume but changes no result.
+    """
+    word, bit = F.shiftright("place", 6), F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
+    # At most TABLE_BITS / 64 rows.
+    table = open_groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.where(F.col("n_bytes") > FIRST_RUN_BYTES).join(F.broadcast(table), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0)
+
+
 def _split(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Split each group by ``run``; a part is named by its smallest row, and single rows leave."""
     parts = rows.groupBy("group_id", "run").agg(F.min("row_id").alias("part_id"), F.count("*").alias("n")).where("n > 1")

@@ -99,7 +99,7 @@ class ByteLabeller:
             carried = total - moved * (1 - hold) + by_kept @ w["keep"].transpose(0, 2, 1)
         return grads
 
-    def fit(self, words: list[bytes], language: np.ndarray, weight: np.ndarray, steps: int = 1200, batch: int = 256, rate: float = 0.01) -> None:
+    def fit(self, words: list[bytes], language: np.ndarray, weight: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.01) -> None:
         """Adam on every position's logarithmic loss; words are drawn in proportion to ``weight``."""
         draw = np.random.default_rng(4)
         first, second = {k: 0.0 for k in self.weights}, {k: 0.0 for k in self.weights}
