@@ -126,6 +126,7 @@ def spelling_variants(words: DataFrame, times: int = 10, shortest: int = SHORTES
     often, else null, as is ``form_n``. ``root`` follows forms to the last one, and is
     the word itself without any. ``n_near`` counts the words one edit away.
     """
+    words = staged(words.select("word", "n"), "word-counts")
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     near = near_words(words, shortest).join(counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
