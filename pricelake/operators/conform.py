@@ -1,8 +1,8 @@
 """Raw feed rows (bronze) to typed silver quotes.
 
-Both feeds end in the 18 columns of ``schemas.QUOTES``. Every column is derived in
-one projection over the raw row, so the daily feed costs one scan, one partial
-aggregation and one shuffle, and the legacy feed none beyond its newest-dump filter.
+Both feeds end in the 18 columns of ``schemas.QUOTES``. The daily feed costs one scan for
+its distinct texts, one for its rows, a partial aggregation and one shuffle; the legacy
+feed costs none beyond its newest-dump filter.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions import text, values
+from pricelake.session import new_work_dir
 from pricelake.settings import (
     BRAND_NOT_INFORMED,
     DEFAULT_SETTINGS,
@@ -42,8 +43,23 @@ def filter_dates(df: DataFrame, dates: Iterable[dt.date] | DataFrame | None, col
     return df.where(F.col(column).isin(list(dates)))
 
 
+def daily_values() -> list[Column]:
+    """The silver columns of a daily-feed row that aren't texts."""
+    return [
+        values.parse_iso_date("data_pesquisa").alias("dt_referencia"),
+        values.parse_integer("id_empresa", "int").alias("cd_empresa"),
+        values.id_or_zero("codigo_categoria", "int").alias("cd_categoria"),
+        values.parse_integer("id_produto", "bigint").alias("cd_produto"),
+        values.parse_decimal("preco_regular", 11, 2).alias("vl_preco_regular"),
+        values.parse_decimal("preco_atacado", 10, 2).alias("vl_preco_atacado"),
+        values.parse_decimal("preco_atacado_qtd", 10, 0).alias("vl_preco_atacado_quantidade"),
+        values.parse_decimal("preco_promocao", 10, 2).alias("vl_preco_promocao"),
+        values.parse_decimal("preco_fidelidade", 10, 2).alias("vl_preco_fidelidade"),
+    ]
+
+
 def daily_quote_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """All silver columns of each daily-feed row, before repeated lines are collapsed.
+    """All silver columns of each daily-feed row, worked out row by row, as a stream needs it.
 
     The projection is staged: each cleaned text is computed once and then split
     and parsed. Spark keeps the stages apart rather than repeat the repair inside
@@ -54,20 +70,12 @@ def daily_quote_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
         "*", *[text.repair_encoding(c, fix).alias(f"_{c}") for c in ("rede", "endereco_completo", "descricao")]
     )
     texts = repaired.select(
-        values.parse_iso_date("data_pesquisa").alias("dt_referencia"),
-        values.parse_integer("id_empresa", "int").alias("cd_empresa"),
+        *daily_values(),
         text.normalize_text("_rede").alias("nm_rede"),
         text.fold_accents(
             text.strip_city(text.upper_case("_endereco_completo"), settings.city_suffix)
         ).alias("_address"),
-        values.id_or_zero("codigo_categoria", "int").alias("cd_categoria"),
-        values.parse_integer("id_produto", "bigint").alias("cd_produto"),
         text.normalize_text("_descricao").alias("nm_descricao_original"),
-        values.parse_decimal("preco_regular", 11, 2).alias("vl_preco_regular"),
-        values.parse_decimal("preco_atacado", 10, 2).alias("vl_preco_atacado"),
-        values.parse_decimal("preco_atacado_qtd", 10, 0).alias("vl_preco_atacado_quantidade"),
-        values.parse_decimal("preco_promocao", 10, 2).alias("vl_preco_promocao"),
-        values.parse_decimal("preco_fidelidade", 10, 2).alias("vl_preco_fidelidade"),
     )
     pieces = texts.select(
         "*",
@@ -90,6 +98,27 @@ def daily_quote_rows(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     ).select(*schemas.QUOTE_COLUMNS)
 
 
+def daily_quote_rows_by_text(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The same as ``daily_quote_rows`` for a stored table, with each distinct text cleaned once.
+
+    A feed of any size names the same few thousand chains, addresses and products. Their
+    distinct texts are written first, so Spark knows their size when it plans the joins:
+    small tables are sent to the rows, which then aren't shuffled.
+    """
+    rows = _daily_with_date(bronze, settings)
+    columns = ("rede", "endereco_completo", "descricao")
+    stacked = rows.select("before_fix", F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])).alias("t"))
+    folder = new_work_dir(bronze.sparkSession, "distinct-texts")
+    stacked.select("before_fix", "t.*").distinct().write.parquet(folder)
+    texts = bronze.sparkSession.read.parquet(folder)
+    cleaned = rows.select("before_fix", *columns, *daily_values(), F.lit(ORIGIN_DAILY).alias("nm_origem"))
+    for column, clean in zip(columns, (_clean_chains, _clean_addresses, _clean_descriptions)):
+        distinct = texts.where(F.col("column_name") == column).select("before_fix", F.col("raw_value").alias(column))
+        known = clean(distinct, settings).withColumnsRenamed({"before_fix": "_fix", column: "_raw"})
+        cleaned = cleaned.join(known, (F.col("before_fix") == F.col("_fix")) & F.col(column).eqNullSafe(F.col("_raw"))).drop("_fix", "_raw")
+    return cleaned.select(*schemas.QUOTE_COLUMNS)
+
+
 def drop_bad_daily_dates(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows with a survey date, other than the known broken day."""
     return bronze.where(F.col("data_pesquisa").isNotNull() & (F.col("data_pesquisa") != F.lit(settings.daily_bad_date)))
@@ -118,7 +147,7 @@ def conform_daily(
     if dates is not None and not isinstance(dates, DataFrame):
         dates = list(dates)
         bronze = bronze.where(F.col("data_pesquisa").isin([d.isoformat() for d in dates]))
-    rows = daily_quote_rows(drop_bad_daily_dates(bronze, settings), settings)
+    rows = daily_quote_rows_by_text(drop_bad_daily_dates(bronze, settings), settings)
     return collapse_min_prices(filter_dates(rows, dates)).select(*schemas.QUOTE_COLUMNS)
 
 
@@ -211,15 +240,11 @@ def encoding_repairs(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     return distinct.withColumn("repaired", text.repair_encoding("raw_value", "before_fix"))
 
 
-def chain_names(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Distinct raw chain names with their normalised form."""
-    distinct = _daily_with_date(bronze, settings).select("before_fix", "rede").distinct()
+def _clean_chains(distinct: DataFrame, settings: Settings) -> DataFrame:
     return distinct.withColumn("nm_rede", text.normalize_text("rede", F.col("before_fix")))
 
 
-def daily_addresses(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Distinct raw daily addresses split into street, number and district."""
-    distinct = _daily_with_date(bronze, settings).select("before_fix", "endereco_completo").distinct()
+def _clean_addresses(distinct: DataFrame, settings: Settings) -> DataFrame:
     address = text.fold_accents(
         text.strip_city(text.upper_case(text.repair_encoding("endereco_completo", "before_fix")), settings.city_suffix)
     )
@@ -234,9 +259,7 @@ def daily_addresses(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     )
 
 
-def daily_descriptions(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Distinct raw descriptions split into name, brand and pack."""
-    distinct = _daily_with_date(bronze, settings).select("before_fix", "descricao").distinct()
+def _clean_descriptions(distinct: DataFrame, settings: Settings) -> DataFrame:
     description = text.normalize_text("descricao", F.col("before_fix"))
     parts = text.description_parts(description)
     return distinct.select(
@@ -249,6 +272,21 @@ def daily_descriptions(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     )
 
 
+def chain_names(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct raw chain names with their normalised form."""
+    return _clean_chains(_daily_with_date(bronze, settings).select("before_fix", "rede").distinct(), settings)
+
+
+def daily_addresses(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct raw daily addresses split into street, number and district."""
+    return _clean_addresses(_daily_with_date(bronze, settings).select("before_fix", "endereco_completo").distinct(), settings)
+
+
+def daily_descriptions(bronze: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Distinct raw descriptions split into name, brand and pack."""
+    return _clean_descriptions(_daily_with_date(bronze, settings).select("before_fix", "descricao").distinct(), settings)
+
+
 def legacy_addresses(bronze: DataFrame) -> DataFrame:
     """Distinct legacy street lines and numbers in normalised form."""
     distinct = bronze.select("endereco_rua", "endereco_numero").distinct()

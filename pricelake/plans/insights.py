@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, comparisons, marts, quality
+from pricelake.operators import analytics, baskets, comparisons, links, marts, quality
 from pricelake.plans.gold import SNAPSHOT_AS_OF, load_images, load_quotes
 from pricelake.plans.silver import load_daily, load_legacy, load_products
 from pricelake.session import new_work_dir
@@ -177,3 +177,13 @@ def send_price_updates(spark: SparkSession, tables_dir: str, as_of: dt.date = SN
         marts.recent_prices(quotes.where(F.col("dt_referencia") < F.lit(day)), day) for day in (as_of - dt.timedelta(days=1), as_of)
     )
     return comparisons.price_updates(old, new)
+
+
+def link_legacy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The barcode that continues the price history of each legacy product code."""
+    return links.legacy_product_links(load_quotes(spark, tables_dir))
+
+
+def basket_cost_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of a basic grocery basket at each chain on every day, also without a survey."""
+    return baskets.basket_cost_by_day(load_quotes(spark, tables_dir))

@@ -29,6 +29,7 @@ EXACT = [
     "latest_product_catalog",
     "legacy_dump_revisions",
     "monthly_chain_price_index",
+    "basket_cost_by_day",
 ]
 
 

@@ -334,7 +334,8 @@ def test_plan_shapes(spark, small, name):
 
     job = {"conform_daily": silver.conform_daily, "current_prices": gold.current_prices}[name]
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan
+    # Lookups of cleaned texts are sent to the rows, which aren't shuffled for them.
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == (3 if name == "conform_daily" else 0)
     assert plan.count("Exchange hashpartitioning") == 1
 
 
