@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 
@@ -71,6 +72,34 @@ def test_linked_headings_and_lines_of_an_article_are_kept():
     assert html_text.main_text(dated).startswith("Linked headline")
 
 
+def test_names_of_containers_do_not_hide_an_article():
+    body = "<h1>The heading</h1><p>" + "Some words of the article. " * 9 + "<p>Its last paragraph is short."
+    text = "The heading\n\n" + ("Some words of the article. " * 9).strip() + "\n\nIts last paragraph is short."
+    menu = '<nav><a href="/">Home</a></nav><div class="menu"><a href="/n">News</a> <a href="/m">More</a></div>'
+    comments = '<div id="comments"><p>' + "I would like to thank the author. " * 30 + "</div>"
+    for page in (
+        f'<article class="post-12 category-social hentry">{body}</article>', f'<div id="content" class="has-sidebar">{body}</div>', f'<main class="page search">{body}</main>',
+        f"<form action=/>{menu}<div>{body}</div></form>", f"<div>{body}</div>", f'<div class="widget-area">{body}</div>',
+    ):
+        assert html_text.main_text(menu + page + comments) == text, page
+    assert html_text.main_text(f'<article>{body}</article><article class="comment"><p>{"Well said by the author. " * 40}</article>') == text
+    assert html_text.main_text('<div class="ad">Buy more of these things today</div><article><p>Short.</article>') == "Short."
+
+
+def test_links_inside_an_article_are_kept():
+    words = "Several words of the article stand here. " * 4
+    links = '<ul><li><a href="/1">First source</a><li><a href="/2">Second one</a><li><a href="/3">The third</a></ul>'
+    assert html_text.main_text(f"<article><p>{words}{links}<p>{words}</article>").split("\n\n") == [words.strip(), "First source", "Second one", "The third", words.strip()]
+    assert html_text.main_text(f'<article><p>{words}<p><a href="/s">Read the source</a></article>').split("\n\n") == [words.strip(), "Read the source"]
+
+
+def test_damaged_pages_take_linear_time():
+    for piece in ("<a b", "<div>", '<p "', "<!x", "<article><b"):
+        began = time.process_time()
+        html_text.main_text(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - began < 8, piece
+
+
 def test_network_gradients():
     draw = np.random.default_rng(0)
     network = toxicity.WindowNetwork(hidden=3)
