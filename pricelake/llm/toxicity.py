@@ -2,14 +2,16 @@
 
 A bidirectional gated recurrent network reads windows of words; attention pools its
 states into one score for the window, and a text scores as its worst window does. Each
-word enters by itself and by its first characters, so inflected insults are recognised.
+word enters by itself and by its characters: trained weights of its beginnings and of all
+character sequences in it tell inflected and compound insults from other words.
 Everything is trained here with numpy, from labelled texts alone.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW, STRIDE = 32, 16
-INPUTS = 4
+INPUTS = 3
 HIDDEN = 8
 FOLDS = 4
 BEGINNINGS = range(3, 8)
+SEQUENCES = range(3, 7)
 MARKS = ".,;:!?\"'()[]{}<>*#$%&-_"
 SURE = 3.5
 ORDINARY_TEXTS = 8
+REJECTED_CLEAN = 0.01
 REMEMBERED_WORDS = 1_000_000
+# Thai to Burmese, Khmer, kana and Han: scripts without spaces between words.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
 Evidence = dict[str, float]
 
 
 def words_of(text: str) -> list[str]:
+    """What stands between white space; in scripts without it, every two neighbouring characters."""
+    if not text.isascii():
+        text = SPACELESS.sub(lambda run: " " + " ".join(map("".join, zip(run[0], run[0][1:] + " "))) + " ", text)
     return text.lower().split()
 
 
@@ -57,27 +66,67 @@ def ordinary(counts: dict[int, Counter], without: dict[int, Counter], known: Evi
     return {word: 0.0 for word, n in counts[0].items() if n - without[0][word] >= ORDINARY_TEXTS and word not in known}
 
 
+def sequences(word: str) -> set[str]:
+    """All runs of three to six characters of a word."""
+    return {word[i : i + n] for n in SEQUENCES for i in range(len(word) - n + 1)}
+
+
+class Spelling:
+    """A logistic model of the parts of words that set insults apart; ``parts`` lists those of a word."""
+
+    def __init__(self, parts: Callable[[str], set[str]], weights: Evidence | None = None, base: float = 0.0) -> None:
+        self.parts, self.weights, self.base = parts, weights or {}, base
+
+    def suspicion(self, word: str) -> float:
+        """0 for a word that looks harmless, up to 3 for one that looks like an insult."""
+        found = [self.weights[s] for s in self.parts(word) if s in self.weights]
+        return min(max(self.base + sum(found), 0.0), 6.0) / 2 if found else 0.0
+
+    @classmethod
+    def fit(cls, parts: Callable[[str], set[str]], insults: Evidence, others: Iterable[str], steps: int = 150, rate: float = 0.1, decay: float = 1e-3) -> Spelling:
+        """Adam on the logistic loss; an insult weighs as much as its evidence."""
+        place = {s: i for i, s in enumerate(sorted(set().union(*map(parts, insults))))}
+        if not place:
+            return cls(parts)
+        # A word without any part of an insult teaches nothing but the base.
+        words = [[place[s] for s in parts(word) if s in place] for word in (*insults, *sorted(others))]
+        owner = np.repeat(np.arange(len(words)), [len(known) for known in words])
+        column = np.array([i for known in words for i in known], dtype=np.int64)
+        wanted = np.arange(len(words)) < len(insults)
+        weigh = np.ones(len(words))
+        weigh[: len(insults)] = list(insults.values())
+        weigh[wanted] *= (max(1, len(words) - len(insults)) / weigh[wanted].sum()) ** 0.5
+        weigh /= weigh.sum()
+        weights, first, second = (np.zeros(len(place) + 1) for _ in range(3))
+        for step in range(1, steps + 1):
+            logit = np.bincount(owner, weights[column], len(words)) + weights[-1]
+            error = (0.5 + 0.5 * np.tanh(0.5 * logit) - wanted) * weigh
+            grad = np.append(np.bincount(column, error[owner], len(place)) + decay * weights[:-1] / len(place), error.sum())
+            first = 0.9 * first + 0.1 * grad
+            second = 0.99 * second + 0.01 * grad**2
+            weights -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        return cls(parts, {s: float(weights[i]) for s, i in place.items()}, float(weights[-1]))
+
+
 class WordInputs(dict):
     """Row number of each word's input vector; new words are added as they are met."""
 
-    def __init__(self, words: Evidence, parts: Evidence) -> None:
+    def __init__(self, words: Evidence, spellings: tuple[Spelling, ...]) -> None:
         super().__init__()
-        self.words, self.parts = words, parts
+        self.words, self.spellings = words, spellings
         self.table = np.zeros((1 << 12, INPUTS), dtype=np.float32)
         self.used = 2  # row 0 fills short windows, row 1 is any word without evidence
 
     def __missing__(self, piece: str) -> int:
         word = piece.strip(MARKS)
-        parts = self.parts
         own = self.words.get(word)
-        # Beginnings speak for rare words only; an ordinary word has no evidence at all.
-        known = [parts[s] for s in beginnings(word) if s in parts] if own != 0 else []
+        # Characters speak only where nothing is known of the word itself.
+        values = (0.0, *(spelling.suspicion(word) for spelling in self.spellings)) if own is None else (own, 0.0, 0.0)
         row = 1
-        if known or own:
+        if any(values):
             if self.used == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            # The word itself, its strongest and weakest beginning, and their sum over its length.
-            self.table[self.used] = own or 0.0, max(known, default=0.0), min(known, default=0.0), sum(known) / max(1, len(word))
+            self.table[self.used] = values
             row, self.used = self.used, self.used + 1
         self[piece] = row
         return row
@@ -164,8 +213,11 @@ class WindowNetwork:
 class ToxicityModel:
     """The trained network and the evidence that its inputs are made from."""
 
-    def __init__(self, words: Evidence, parts: Evidence, network: WindowNetwork | None) -> None:
-        self.words, self.parts, self.network = words, parts, network
+    def __init__(self, words: Evidence, spellings: tuple[Spelling, ...], network: WindowNetwork | None) -> None:
+        self.words, self.spellings, self.network = words, spellings, network
+
+    def inputs(self) -> WordInputs:
+        return WordInputs(self.words, self.spellings)
 
     def scores(self, texts: list[str | None], inputs: WordInputs, most_windows: int = 4096) -> list[float]:
         """Score from 0 to 1 of each text: that of its most toxic window."""
@@ -210,34 +262,35 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     words of a text don't give its own label away.
     """
     if len(set(toxic)) < 2:
-        return ToxicityModel({}, {}, None)
+        return ToxicityModel({}, (), None)
     fold_of = [i % FOLDS for i in range(len(texts))]
-    # Numbers of texts with each word and each beginning of a word, by fold and label.
+    # Numbers of texts with each word, by fold and label.
     words = [{0: Counter(), 1: Counter()} for _ in range(FOLDS + 1)]
-    parts = [{0: Counter(), 1: Counter()} for _ in range(FOLDS + 1)]
     for text, fold, label in zip(texts, fold_of, toxic):
         distinct = {piece.strip(MARKS) for piece in words_of(text)}
-        in_words = set().union(*map(beginnings, distinct))
         for place in (fold, FOLDS):
             words[place][label].update(distinct)
-            parts[place][label].update(in_words)
 
-    def inputs_without(fold: int | None) -> WordInputs:
+    def inputs_without(fold: int) -> WordInputs:
         n = [sum(y == label and f != fold for f, y in zip(fold_of, toxic)) for label in (1, 0)]
-        none = {0: Counter(), 1: Counter()}
-        known = evidence(words[FOLDS], none if fold is None else words[fold], *n)
-        known |= ordinary(words[FOLDS], none if fold is None else words[fold], known)
-        return WordInputs(known, evidence(parts[FOLDS], none if fold is None else parts[fold], *n))
+        without = words[fold]
+        known = evidence(words[FOLDS], without, *n)
+        others = [word for word, count in words[FOLDS][0].items() if count > without[0][word] and word not in known]
+        spellings = tuple(Spelling.fit(parts, known, others) for parts in (beginnings, sequences))
+        return WordInputs(known | ordinary(words[FOLDS], without, known), spellings)
 
-    x, real, labels = [], [], []
+    x, real, labels, owners = [], [], [], []
     draw = np.random.default_rng(1)
     for fold in range(FOLDS):
         inputs = inputs_without(fold)
-        for text, label in ((t, y) for t, f, y in zip(texts, fold_of, toxic) if f == fold):
+        # The same words as if none had been met in a toxic text, so that the network learns to go by spelling too.
+        unmet = WordInputs({word: 0.0 for word, known in inputs.words.items() if not known}, inputs.spellings)
+        for number in range(fold, len(texts), FOLDS):
+            text, label = texts[number], toxic[number]
             rows = word_windows(text, inputs)
             values = inputs.table[rows]
             # A toxic text is so in its most suspicious window; a clean one is clean in all.
-            weight = values[..., :2].sum(axis=(1, 2))
+            weight = values.sum(axis=(1, 2))
             worst = np.argsort(-weight)
             if label and not weight[worst[0]]:
                 continue  # nothing in it that other toxic texts share
@@ -246,12 +299,27 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
                 x.append(values[k])
                 real.append(rows[k] > 0)
                 labels.append(label)
+                owners.append(number)
+                by_spelling = unmet.table[word_windows(text, unmet)[k]]
+                # And as if they stood inside longer words.
+                for seen in (by_spelling, by_spelling * [0, 0, 1]):
+                    if seen.any() and (not label or (values[k, :, 0] > 1).any()):
+                        x.append(seen)
+                        real.append(rows[k] > 0)
+                        labels.append(label)
+                        owners.append(number)
     if len(set(labels)) < 2:
-        return ToxicityModel({}, {}, None)
+        return ToxicityModel({}, (), None)
     network = WindowNetwork()
-    network.fit(np.array(x), np.array(real), np.array(labels, dtype=np.float32))
-    final = inputs_without(None)
-    return ToxicityModel(final.words, final.parts, network)
+    x, real, labels = np.array(x, dtype=np.float32), np.array(real), np.array(labels, dtype=np.float32)
+    network.fit(x, real, labels)
+    # Few clean texts may pass for toxic. Their inputs come from other texts' labels, so this holds for new texts too.
+    worst = np.full(len(texts), -np.inf)
+    np.maximum.at(worst, owners, network.forward(x, real))
+    network.weights["base"] -= max(0.0, float(np.quantile(worst[np.array(toxic) == 0], 1 - REJECTED_CLEAN)))
+    # Evidence of as many texts as in training: more texts would make chance finds look surer than the network knows them.
+    final = inputs_without(0)
+    return ToxicityModel(final.words, final.spellings, network)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, most_toxic: int = 800, most_clean: int = 1600) -> DataFrame:
@@ -285,10 +353,10 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = WordInputs(model.words, model.parts)
+        inputs = model.inputs()
         for batch in batches:
             if len(inputs) > REMEMBERED_WORDS:
-                inputs = WordInputs(model.words, model.parts)
+                inputs = model.inputs()
             scores = model.scores(batch.column("text").to_pylist(), inputs)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 

@@ -104,7 +104,7 @@ def test_network_gradients():
     draw = np.random.default_rng(0)
     network = toxicity.WindowNetwork(hidden=3)
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
-    x, real = draw.normal(size=(4, 6, 4)), np.ones((4, 6), dtype=bool)
+    x, real = draw.normal(size=(4, 6, toxicity.INPUTS)), np.ones((4, 6), dtype=bool)
     tape = []
     network.forward(x, real, tape)
     for name, grad in network.gradients(tape, np.ones(4)).items():
@@ -131,7 +131,7 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
 
     labels = [i % 3 == 0 for i in range(600)]
-    docs = [(i, text(toxic)) for i, toxic in enumerate(labels)] + [(600, None), (601, ""), (602, "abzork cdzork efzork zor")]
+    docs = [(i, text(toxic)) for i, toxic in enumerate(labels)] + [(600, None), (601, ""), (602, " ".join(plain[:90]))]
     documents = spark.createDataFrame(docs, "doc_id long, text string")
     marks = spark.createDataFrame([(i, int(t)) for i, t in enumerate(labels)] + [(600, None)], "doc_id long, toxic int")
     rows = toxicity.toxicity_scores(documents, toxicity.train_on(documents, marks)).collect()
@@ -141,5 +141,31 @@ def test_toxicity_on_held_out_texts(spark):
     assert not any(r["predicted"] for r in rows if r["doc_id"] >= 600)
 
 
+def test_characters_of_unseen_words_count():
+    draw = random.Random(4)
+    plain = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 9))) for _ in range(2000)]
+    insults = ["zorkul", "wuzzle", "grumpf", "skriv"]  # made up for the test
+
+    def text(*more):
+        words = draw.choices(plain, k=60) + list(more)
+        draw.shuffle(words)
+        return " ".join(words)
+
+    toxic = [i % 3 == 0 for i in range(900)]
+    model = toxicity.train([text(*draw.choices(insults, k=3)) if t else text() for t in toxic], [int(t) for t in toxic])
+
+    def share(texts):
+        return np.mean([score >= 0.5 for score in model.scores(texts, model.inputs())])
+
+    for shape in ("{}bamo", "voll{}", "ab{}en"):
+        assert share([text(*(shape.format(word) for word in draw.sample(insults, 2))) for _ in range(100)]) > 0.9, shape
+    assert share([text("".join(draw.choices("klmnopqrstuvwxyz", k=8))) for _ in range(300)]) <= 0.02
+
+
+def test_scripts_without_spaces_are_read_in_pairs_of_characters():
+    assert toxicity.words_of("Ein Wort 日本語です。 ok") == ["ein", "wort", "日本", "本語", "語で", "です", "す", "。", "ok"]
+    assert toxicity.words_of("字") == ["字"]
+
+
 def test_toxicity_without_labels():
-    assert toxicity.train(["a", "b"], [0, 0]).scores(["a", None], toxicity.WordInputs({}, {})) == [0.0, 0.0]
+    assert toxicity.train(["a", "b"], [0, 0]).scores(["a", None], toxicity.WordInputs({}, ())) == [0.0, 0.0]
