@@ -17,6 +17,9 @@ from pricelake.sources.tables import read_table
 # Fetch time stamped on the pinned enrichment run (local wall clock, whole seconds).
 PINNED_FETCH_TIME = "2025-12-27 03:00:00"
 
+# Responses as a table, or a search that takes products (``cd_produto``, ``query``) and returns theirs.
+Responses = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def load_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_responses", schemas.SEARCH_RESPONSES)
@@ -29,33 +32,43 @@ def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
 def enrich_cache(
     quotes: DataFrame,
     cache_path: str,
-    responses: DataFrame,
+    responses: Responses,
     fetched_at: Column,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Append usable images of uncached, recently quoted products to the cache.
 
     ``responses`` holds ``(cd_produto, attempt, http_status, body)`` rows, from
-    ``enrich.lookup_rows`` or a capture of the search service. Returns the new rows.
+    ``enrich.lookup_rows`` or a capture of the search service. It may also be a function that
+    searches for the products it is given, so that those just found missing are looked up
+    in the same run. Returns the new rows.
     """
     cache = read_cache(quotes.sparkSession, cache_path)
     candidates = marts.image_candidates(quotes, cache, settings.image_candidates_since)
     return append_images(candidates, responses, cache_path, fetched_at)
 
 
-def append_images(candidates: DataFrame, responses: DataFrame, cache_path: str, fetched_at: Column) -> DataFrame:
+def append_images(
+    candidates: DataFrame, responses: Responses, cache_path: str, fetched_at: Column, run_dir: str | None = None
+) -> DataFrame:
     """Append the candidates' usable images to the cache, one row per product, and return the new rows.
 
     They are first written to their own run folder in the shared root, so they are
-    computed once even though the cache they were checked against then grows.
+    computed once even though the cache they were checked against then grows. So are
+    the products to search for and their responses, so that nothing is asked twice.
     Nothing is appended when nothing is new.
     """
     spark = candidates.sparkSession
     cache = read_cache(spark, cache_path)
+    run_dir = run_dir or new_work_dir(spark, "image-lookups")
+    if callable(responses):
+        candidates = _written(candidates.where("cd_produto != 0"), f"{run_dir}/products")
+        responses = _written(responses(candidates), f"{run_dir}/responses")
+    else:
+        responses = responses.join(candidates.select("cd_produto"), "cd_produto", "left_semi")
     rows = enrich.new_cache_rows(enrich.image_rows(candidates, responses, fetched_at), cache)
-    run_dir = new_work_dir(spark, "image-lookups")
-    rows.write.parquet(run_dir)
-    appended = spark.read.schema(schemas.IMAGE_CACHE).parquet(run_dir)
+    rows.write.parquet(f"{run_dir}/images")
+    appended = spark.read.schema(schemas.IMAGE_CACHE).parquet(f"{run_dir}/images")
     if not appended.isEmpty():
         appended.write.mode("append").parquet(cache_path)
     return appended
@@ -88,7 +101,10 @@ def look_up_images(
 
 
 def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, name)
+    return _written(df, new_work_dir(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
