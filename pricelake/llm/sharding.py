@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.staging import staged
 from pricelake.session import new_work_dir
+from pricelake.sinks.partitions import read_if_exists
 
 SLOTS = 4096
 
@@ -24,7 +25,8 @@ def balance_slots(slot_bytes: Mapping[int, int], shards: int, previous: Mapping[
 
     Without a previous map, slots go to the lightest shard, largest first. With one,
     slots stay where they are unless their shard is gone or holds more than its share;
-    a shard over its share gives up its smallest slots until it is not.
+    a shard over its share gives up its smallest slots until it is not. Slots without
+    bytes are dealt evenly, as later records may fall into them.
     """
     totals = dict.fromkeys(range(shards), 0)
     placed: dict[int, int] = {}
@@ -37,7 +39,9 @@ def balance_slots(slot_bytes: Mapping[int, int], shards: int, previous: Mapping[
     lightest = [(total, shard) for shard, total in totals.items()]
     heapq.heapify(lightest)
     for slot, size in sorted(slot_bytes.items(), key=lambda item: (-item[1], item[0])):
-        if slot not in placed:
+        if slot not in placed and not size:
+            placed[slot] = slot % shards
+        elif slot not in placed:
             total, shard = heapq.heappop(lightest)
             placed[slot] = shard
             heapq.heappush(lightest, (total + size, shard))
@@ -50,6 +54,12 @@ def save_slot_map(spark: SparkSession, slot_map: Mapping[int, int], path: str, v
     rows.coalesce(1).write.mode("errorifexists").parquet(f"{path}/version={version}")
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The newest version stored under ``path``; 0 if there is none."""
+    stored = read_if_exists(spark, path)
+    return 0 if stored is None else stored.agg(F.max("version")).first()[0] or 0
+
+
 def load_slot_map(spark: SparkSession, path: str, version: int) -> dict[int, int]:
     """The stored map of ``version``; its size is bounded by the number of slots."""
     return {row["virtual_slot"]: row["shard"] for row in spark.read.parquet(f"{path}/version={version}").collect()}
@@ -61,8 +71,8 @@ def shard_documents(documents: DataFrame, shards: int = 8, slots: int = SLOTS, m
     A document's size is the UTF-8 length of its text plus one (null: one). Returns for
     every row ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` (place within the
     shard, gapless from 0) and ``virtual_slot``. A null or repeated ``doc_id`` hashes like
-    any other value. The slot map is stored as the next version after ``previous`` in
-    ``map_path``, or in a new folder of the shared one. Other columns are ignored.
+    any other value. The map of all slots is stored as the next version in ``map_path``, or
+    in a new folder of the shared one. Other columns are ignored.
     """
     spark = documents.sparkSession
     data = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
@@ -77,12 +87,13 @@ def shard_documents(documents: DataFrame, shards: int = 8, slots: int = SLOTS, m
     )
     # One row for each slot at most.
     totals = {r["virtual_slot"]: r for r in rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
-    slot_map = balance_slots({slot: r["bytes"] for slot, r in totals.items()}, shards, previous)
-    save_slot_map(spark, slot_map, map_path or new_work_dir(spark, "slot-map"), 2 if previous else 1)
+    slot_map = balance_slots({slot: totals[slot]["bytes"] if slot in totals else 0 for slot in range(slots)}, shards, previous)
+    save_slot_map(spark, slot_map, map_path or new_work_dir(spark, "slot-map"), newest_version(spark, map_path) + 1 if map_path else 1)
     begins, filled = [], dict.fromkeys(range(shards), 0)
     for slot, shard in sorted(slot_map.items()):
-        begins.append((slot, shard, filled[shard]))
-        filled[shard] += totals[slot]["n"]
+        if slot in totals:
+            begins.append((slot, shard, filled[shard]))
+            filled[shard] += totals[slot]["n"]
     places = spark.createDataFrame(begins, "virtual_slot int, shard int, begins long")
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32"))
     return (

@@ -98,6 +98,16 @@ def test_growing_by_a_shard_moves_few_slots(spark, tmp_path):
     assert sharding.load_slot_map(spark, str(tmp_path), 2) == after
 
 
+def test_the_stored_slot_map_is_edited_again_and_again(spark, tmp_path):
+    documents, path, slot_map = frame(spark, ["some text"] * 60), str(tmp_path / "map"), None
+    for version, shards in enumerate((3, 4, 5), start=1):
+        rows = sharding.shard_documents(documents, shards=shards, slots=256, map_path=path, previous=slot_map).collect()
+        slot_map = sharding.load_slot_map(spark, path, version)
+        assert sharding.newest_version(spark, path) == version
+        assert sorted(slot_map) == list(range(256)) and set(slot_map.values()) == set(range(shards))
+        assert all(slot_map[r["virtual_slot"]] == r["shard"] for r in rows) and len(rows) == 60
+
+
 # Credentials made up for this test.
 SECRETS = [
     None, "", "nothing to see", "é password=abcdefgh1 and TOKEN: 'zz99zz99zz' end", "token=secret: abcdefgh", "key AKIAABCDEFGHIJKL, AKIAB",
