@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe_counts, decontamination, exact_dedup, html_text, language_id, near_dedup, packing, ranked_search, secret_scan, sharding, toxicity, warc
@@ -26,13 +26,15 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def _count_of_kind(spans: str, kind: int) -> Column:
+    # The function must take the span alone: Spark passes the position to a second argument, even one with a default.
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the pattern spans, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, (name, *_) in enumerate(secret_scan.PATTERNS)
-    ]
+    counts = [_count_of_kind("base", kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(secret_scan.PATTERNS)]
     return found.select(
         "doc_id",
         *counts,

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from pricelake.llm import bpe_counts, decontamination, exact_dedup, near_dedup, packing, secret_scan, sharding
+from pricelake.llm import bpe_counts, decontamination, exact_dedup, near_dedup, packing, queries, secret_scan, sharding
 
 SCHEMA = "doc_id long, text string, group_id long, shard int, size string"
 VOCABULARIES = os.environ.get("TOKENIZER_DIR", "")
@@ -124,6 +124,14 @@ def test_secret_spans_match_regular_expressions(spark):
         assert [(s["start"], s["kind"], s["stop"]) for s in row["base"]] == sorted(spans)
 
 
+def test_secrets_are_counted_by_their_own_kind(spark, tmp_path):
+    # Credentials made up for this test.
+    texts = [None, "token=abcdefgh1 " + "deadbeef" * 4, "0" * 32 + " " + "1" * 32 + " AKIAABCDEFGHIJKL", "password=abcdefgh1"]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secrets(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"]) for r in rows} == {0: (0, 0, 0), 1: (1, 0, 1), 2: (0, 1, 2), 3: (1, 0, 0)}
+
+
 def test_markov_models_tell_random_strings_from_identifiers(spark):
     syllables = ["in", "ter", "na", "tio", "nal", "ver", "ein", "ung", "get", "_user", "_name"]
     ordinary = [("".join(random.Random(i).choices(syllables, k=8)), False) for i in range(300)]
