@@ -93,3 +93,13 @@ def test_single_scan_plans(spark, small):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "Join" not in plan and plan.count("FileScan") == 1
         assert plan.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_texts_of_whole_rows_are_not_shuffled(spark, small):
+    from pricelake.operators import quality
+    from pricelake.plans.silver import load_daily
+
+    for job in (conform.conform_daily, quality.daily_quality_report):
+        plan = job(load_daily(spark, small))._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert dealt and not any("descricao" in line for line in dealt)
